@@ -147,3 +147,30 @@ def coach_records(coaches: DataFrame, coach_aliases: DataFrame) -> DataFrame:
     mapped = map_names(last, "school", coach_aliases)
     return mapped.select("page_id", "row_ord", "division_id", "season", "league_id", "school", "coach",
                          *[blank_to_zero_int(c).alias(c) for c in COACH_COUNTS])
+
+
+def season_entity_table(lines: DataFrame, adv: DataFrame, polls: DataFrame, coaches: DataFrame,
+                        alias_rows: DataFrame) -> DataFrame:
+    """Per division and entrant: standings figures, advanced figures, the
+    top-25 poll flag and the coach record, names conformed to game spelling.
+
+    All four sides are joined on (division_id, name) with inner joins, as
+    the pages list the same schools; a name that differs between pages
+    drops out. The join key has the same columns on every side, so each
+    input is shuffled once and the three joins share that partitioning.
+    """
+    ent = entrants(standings_lines(lines))
+    g = text_number("g")
+    base = ent.select("division_id", F.col("entity").alias("name"), "season", "league_id",
+                      F.col("g").try_cast("int").alias("g"), text_number("wl_pct").alias("wl_pct"),
+                      text_number("srs").alias("srs"), text_number("sos").alias("sos"),
+                      per_game(text_number("tm_pts"), g).alias("pts_pg"),
+                      per_game(text_number("opp_pts"), g).alias("opp_pg"))
+    a = clean_advanced(adv).select("division_id", F.col("entity").alias("name"), "ortg", "efg_pct")
+    p = poll_flags(polls).select("division_id", F.col("school").alias("name"), "top_25")
+    coach_aliases = alias_rows.filter(F.col("domain") == "coach_to_season")
+    c = coach_records(coaches, coach_aliases).select("division_id", F.col("school").alias("name"),
+                                                     "tourney_apps", "final4_apps", "titles")
+    joined = (base.join(a, ["division_id", "name"]).join(p, ["division_id", "name"])
+              .join(c, ["division_id", "name"]))
+    return to_game_names(joined, alias_rows, name_col="name", out_col="entity")
