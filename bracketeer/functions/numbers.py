@@ -35,3 +35,21 @@ def per_game(total: Column | str, games: Column | str, digits: int = 1) -> Colum
 def null_if_nan(c: Column | str) -> Column:
     """Turn a NaN (e.g. a correlation of a constant column) into null."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))
+
+
+def scaled_units(c: Column | str, digits: int) -> Column:
+    """A value already rounded to ``digits`` decimals as a whole number of
+    units (e.g. 0.711 -> 711.0 at 3 digits); sums of such numbers are exact."""
+    return F.rint(_col(c) * F.lit(float(10**digits)))
+
+
+def mean_of_rounded(c: Column | str, digits: int, window=None) -> Column:
+    """Mean of values already rounded to ``digits`` decimals, rounded half to
+    even at the same precision. Averaging the exact unit counts keeps a
+    true tie (0.711 and 0.710 -> 0.7105 -> 0.710) a tie, which averaging
+    the binary fractions would not."""
+    units = scaled_units(c, digits)
+    s, n = F.sum(units), F.count(units)
+    if window is not None:
+        s, n = s.over(window), n.over(window)
+    return F.rint(s / n) / F.lit(float(10**digits))
