@@ -107,13 +107,13 @@ def statistics_frame(spark, stats: dict[str, tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, mean double, std_pop double, scale double")
 
 
-def standardize(df: DataFrame, stats: dict[str, tuple]) -> DataFrame:
-    """(value - mean) / scale for every fitted feature, matched by name;
-    nulls stay null."""
+def standardize(df: DataFrame, stats: dict[str, tuple], suffix: str = "") -> DataFrame:
+    """(value - mean) / scale for every fitted feature, matched by name,
+    into ``<feature><suffix>`` (in place without a suffix); nulls stay null."""
     out = df
     for f, (mean, _std, scale) in stats.items():
         m = F.lit(mean).cast("double") if mean is not None else F.lit(None).cast("double")
-        out = out.withColumn(f, (F.col(f).cast("double") - m) / F.lit(float(scale)))
+        out = out.withColumn(f + suffix, (F.col(f).cast("double") - m) / F.lit(float(scale)))
     return out
 
 

@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
         return path.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
@@ -60,3 +62,10 @@ def shared_dir(spark: SparkSession) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of one captured table under a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def checkpointed(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its
+    lineage (reliable storage: it survives the loss of executors)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
