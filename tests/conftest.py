@@ -18,12 +18,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A local test session has no shared folder of its own: give it one.
     s = build_session(master="local[4]", app_name="bracketeer-tests", shuffle_partitions=8,
-                      extra={"spark.driver.memory": "4g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("store"))
-        s.sparkContext.setCheckpointDir(path)
-        s.conf.set("spark.checkpoint.dir", path)
+                      extra={"spark.driver.memory": "4g",
+                             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("store"))})
     yield s
     s.stop()
 
