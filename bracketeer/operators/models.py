@@ -37,6 +37,10 @@ SEED = 42
 # Spark grows trees level by level; depth is bounded explicitly.
 FOREST_MAX_DEPTH = 10
 LOGREG_MAX_ITER = 500
+SVM_MAX_ITER = 100
+# Stopping tolerance of the iterative fits (the usual default of the
+# array-library estimators these searches mirror).
+FIT_TOL = 1e-4
 
 METRIC_COLUMNS = "family string, candidate int, params string, fold int, accuracy double, auc double"
 
@@ -65,10 +69,12 @@ def family_candidates(family: str, n_train: int, class_shares: list[float] | Non
     """
     n = max(n_train, 1)
     if family == "logistic_regression":
-        return [({"C": c}, LogisticRegression(regParam=1.0 / (c * n), maxIter=LOGREG_MAX_ITER, standardization=False))
+        return [({"C": c}, LogisticRegression(regParam=1.0 / (c * n), maxIter=LOGREG_MAX_ITER, tol=FIT_TOL,
+                                                       standardization=False))
                 for c in C_GRID]
     if family == "linear_svm":
-        return [({"C": c}, LinearSVC(regParam=1.0 / (c * n), maxIter=100, standardization=False)) for c in C_GRID]
+        return [({"C": c}, LinearSVC(regParam=1.0 / (c * n), maxIter=SVM_MAX_ITER, tol=FIT_TOL,
+                                              standardization=False)) for c in C_GRID]
     if family == "naive_bayes":
         out = [({"priors": "estimated"}, NaiveBayes(modelType="gaussian"))]
         if class_shares:
@@ -99,8 +105,12 @@ def fold_metrics(preds: DataFrame) -> tuple[float, float]:
 
 
 def cross_validate(spark: SparkSession, data: DataFrame, family: str, candidates: list[tuple[dict, object]],
-                   folds: int = FOLDS, parallelism: int = 8) -> DataFrame:
-    """Accuracy and AUC of every candidate on every held-out fold."""
+                   folds: int = FOLDS, parallelism: int = 16) -> DataFrame:
+    """Accuracy and AUC of every candidate on every held-out fold.
+
+    Each optimiser step of a fit is one short Spark job, so a single fit
+    rarely fills the cluster; ``parallelism`` fits are submitted at once
+    and the scheduler interleaves their jobs."""
     data = data.cache()
     rows = []
 

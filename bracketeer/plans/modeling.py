@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bracketeer.functions.numbers import round_half_even
 from bracketeer.operators import features as X
 from bracketeer.operators import models as ML
-from bracketeer.plans.features import relative_games, standardized_games
+from bracketeer.plans.features import FEATURES_SQL_CTE, relative_games, standardized_games
 from bracketeer.plans.labelled import LABELLED_INPUTS
 from bracketeer.session import checkpointed, table_path
 from bracketeer.sources.store import input_fingerprint, materialize_if_absent
@@ -62,7 +62,9 @@ def family_metrics(spark: SparkSession, base_dir: str, family: str) -> DataFrame
     """Per candidate and fold: accuracy and AUC of one model family
     (stored; rebuilt only when the inputs change)."""
     def build() -> DataFrame:
-        data = training_frame(spark, base_dir)
+        # Materialised once: every optimiser step of every fit is a Spark
+        # job, and a short lineage keeps each of its tasks small.
+        data = checkpointed(training_frame(spark, base_dir))
         if family == "knn":
             return _knn_metrics(spark, data)
         shares = None
@@ -138,9 +140,9 @@ def knn_votes(spark: SparkSession, base_dir: str) -> DataFrame:
 def chosen_model(spark: SparkSession, base_dir: str):
     """The model used for live brackets and test reports: logistic
     regression on all complete training games."""
-    data = ML.assemble(_complete(spark, base_dir, "train"))
+    data = checkpointed(ML.assemble(_complete(spark, base_dir, "train")))
     n = data.count()
-    return LogisticRegression(regParam=1.0 / (CHOSEN_C * max(n, 1)), maxIter=ML.LOGREG_MAX_ITER,
+    return LogisticRegression(regParam=1.0 / (CHOSEN_C * max(n, 1)), maxIter=ML.LOGREG_MAX_ITER, tol=ML.FIT_TOL,
                               standardization=False).fit(data)
 
 
@@ -187,3 +189,21 @@ def test_set_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     both = by_round.unionByName(by_pair)
     # One row per round or seed pair: the windows run over a bounded frame.
     return both.withColumn("share", round_half_even(F.col("count") / F.sum("count").over(Window.partitionBy("kind")), 3))
+
+
+# k-NN votes by brute force: every complete test game against every complete
+# training game, ranked by squared distance, ties by the training key.
+_D2 = " + ".join(f"(te.{f} - tr.{f}) * (te.{f} - tr.{f})" for f in X.MODEL_FEATURES)
+KNN_VOTES_SQL = "WITH " + FEATURES_SQL_CTE + """,
+cs AS (SELECT * FROM std WHERE underdog_upset IS NOT NULL AND """ + " AND ".join(
+    f"{f} IS NOT NULL" for f in X.MODEL_FEATURES) + """),
+te AS (SELECT * FROM cs WHERE side = 'test'),
+tr AS (SELECT * FROM cs WHERE side = 'train'),
+nb AS (SELECT te.division_id, te.game_ord, tr.underdog_upset AS lab,
+              row_number() OVER (PARTITION BY te.division_id, te.game_ord
+                                 ORDER BY """ + _D2 + """, tr.division_id, tr.game_ord) AS k
+       FROM te, tr),
+v AS (SELECT division_id, game_ord, k,
+             sum(lab) OVER (PARTITION BY division_id, game_ord ORDER BY k ROWS UNBOUNDED PRECEDING) AS ones
+      FROM nb WHERE k <= 100)
+SELECT division_id, game_ord, CAST(k AS INTEGER) AS k, CAST(ones * 2 > k AS INTEGER) AS pred FROM v"""
