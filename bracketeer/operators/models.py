@@ -34,7 +34,10 @@ FOREST_SPLIT = [2 ** i for i in range(1, 10)]
 FOREST_LEAF = [2 ** i for i in range(1, 10)]
 FOREST_DRAWS = 100
 SEED = 42
-# Spark grows trees level by level; depth is bounded explicitly.
+# Spark grows trees level by level; depth is bounded explicitly. Forests
+# keep each row's node id beside the data (cacheNodeIds) instead of shipping
+# every partly grown tree with each task, which would make task
+# serialisation the bottleneck of a many-tree search.
 FOREST_MAX_DEPTH = 10
 LOGREG_MAX_ITER = 500
 SVM_MAX_ITER = 100
@@ -82,7 +85,8 @@ def family_candidates(family: str, n_train: int, class_shares: list[float] | Non
         return out
     if family == "random_forest":
         return [(p, RandomForestClassifier(numTrees=p["trees"], impurity=p["impurity"], minInstancesPerNode=p["min_leaf"],
-                                           maxDepth=FOREST_MAX_DEPTH, seed=SEED)) for p in forest_candidates()]
+                                           maxDepth=FOREST_MAX_DEPTH, cacheNodeIds=True, seed=SEED))
+                for p in forest_candidates()]
     raise ValueError(family)
 
 

@@ -156,7 +156,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each feature in a default forest (100 trees) fitted on
     the complete training games, least important first."""
     data = ML.assemble(_complete(spark, base_dir, "train"))
-    model = RandomForestClassifier(numTrees=100, seed=ML.SEED).fit(data)
+    model = RandomForestClassifier(numTrees=100, cacheNodeIds=True, seed=ML.SEED).fit(data)
     imp = model.featureImportances.toArray().tolist()
     rows = [(f, float(v)) for f, v in zip(X.MODEL_FEATURES, imp)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy("importance", "feature")
