@@ -155,12 +155,21 @@ def summary_table(per_candidate: DataFrame) -> DataFrame:
 
 
 def _cell_key(cols: list) -> "F.Column":
-    return F.concat_ws(",", *[c.cast("string") for c in cols])
+    """64-bit hash of a cell's coordinates. Two cells sharing a hash only add
+    candidates, which the exact distance ranking then sorts out."""
+    return F.xxhash64(*[c.cast("long") for c in cols])
 
 
-# Features that place rows on the search grid: a subset is enough, since a
-# row outside the block is already farther than h in one of these.
-GRID_FEATURES = ["wl_pct_rel", "srs_rel", "pts_diff_rel"]
+# Features that place rows on the search grid. Any subset is correct (a row
+# outside the block is farther than h in one of them); blocking on every
+# model feature costs 3^6 = 729 cell keys per query row but keeps each
+# block to a small share of the reference rows, where blocking on three
+# features leaves a block with a large share of them.
+GRID_FEATURES = MODEL_FEATURES
+# Factor by which the cell width grows for queries not settled yet: a small
+# step settles each query close to its own k-th distance, and in six
+# dimensions the block size grows with the sixth power of the width.
+GROWTH = 2.0 ** 0.5
 
 
 def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
@@ -192,33 +201,35 @@ def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
     grid = [f for f in (grid or GRID_FEATURES) if f in features] or features[:3]
     span = max(max(stats[f"hi_{f}"], qstats[f"hi_{f}"]) - min(stats[f"lo_{f}"], qstats[f"lo_{f}"]) for f in grid)
     h = max(2.0 * (k / n_ref) ** (1.0 / len(features)), 1e-9)
-    offsets = list(itertools.product([-1, 0, 1], repeat=len(grid)))
     qk, rk = [f"q_{c}" for c in key], [f"r_{c}" for c in key]
     d2 = sum(((F.col(f"q_{f}") - F.col(f"r_{f}")) ** 2 for f in features), F.lit(0.0))
     remaining = q
     settled = []
     while True:
         final = h >= span
-        cells = [F.floor(F.col(f"q_{f}") / h) for f in grid]
-        near = F.array(*[_cell_key([c + o for c, o in zip(cells, off)]) for off in offsets])
-        qe = remaining.withColumn("cell", F.explode(near))
+        # The 3^d neighbouring cells: one explode of (c - 1, c, c + 1) per
+        # grid axis, then the cell key.
+        axes = [f"_g{j}" for j in range(len(grid))]
+        qe = remaining.select("*", *[F.floor(F.col(f"q_{f}") / h).alias(a) for f, a in zip(grid, axes)])
+        for a in axes:
+            qe = qe.withColumn(a, F.explode(F.array(F.col(a) - 1, F.col(a), F.col(a) + 1)))
+        qe = qe.withColumn("cell", _cell_key([F.col(a) for a in axes])).drop(*axes)
         re_ = r.withColumn("cell", _cell_key([F.floor(F.col(f"r_{f}") / h) for f in grid]))
         pairs = qe.join(re_, "cell").select(*qk, *rk, "r_label", d2.alias("d2"))
         w = Window.partitionBy(*qk).orderBy("d2", *rk)
-        ranked = (pairs.withColumn("k", F.row_number().over(w))
-                  .withColumn("n_cand", F.count(F.lit(1)).over(Window.partitionBy(*qk)))
-                  .filter(F.col("k") <= k))
+        # Only the first k per query survive: Spark keeps a top-k per
+        # query before and after the shuffle instead of sorting all pairs.
+        # Materialised once, then read for the settled rows and the rest.
+        ranked = cut(pairs.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= k))
         if final:
-            settled.append(cut(ranked.drop("n_cand")))
+            settled.append(ranked)
             break
-        kth = ranked.filter(F.col("k") == k).select(*qk, "d2")
-        ok = kth.filter(F.col("d2") <= h * h).select(*qk)
-        done = cut(ranked.join(ok, qk, "left_semi").drop("n_cand"))
-        settled.append(done)
+        ok = ranked.filter((F.col("k") == k) & (F.col("d2") <= h * h)).select(*qk)
+        settled.append(ranked.join(ok, qk, "left_semi"))
         remaining = cut(remaining.join(ok, qk, "left_anti"))
         if remaining.isEmpty():
             break
-        h *= 2.0
+        h *= GROWTH
     out = settled[0]
     for s_ in settled[1:]:
         out = out.unionByName(s_)
