@@ -183,7 +183,8 @@ def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
     neighbouring cells (an equi-join on the cell key); any row outside that
     block is farther than h, so when the query's k-th nearest candidate lies
     within h its list is final. Queries not settled yet are tried again with
-    twice the width; once h spans the whole data every query is settled.
+    a cell ``GROWTH`` times wider; once h spans the whole data every query
+    is settled.
     As the data grow, h shrinks and the block around a query holds a
     bounded number of candidates. ``cut`` materialises each round's result.
     """
