@@ -80,6 +80,16 @@ def upsets_by_round(pairs: DataFrame) -> DataFrame:
                       "games", round_half_even(F.col("upsets") / F.col("games"), 3).alias("upset_rate"))
 
 
+def upset_seed_matrix(pairs: DataFrame) -> DataFrame:
+    """Per round and sorted seed pair: labelled games, upsets and the upset
+    rate (three decimals). One partial aggregate: the result is bounded by
+    rounds x seed pairs whatever the number of games."""
+    return (pairs.filter(F.col("underdog_upset").isNotNull())
+            .groupBy("round", "lo", "hi")
+            .agg(F.count(F.lit(1)).alias("games"), F.sum("underdog_upset").cast("bigint").alias("upsets"))
+            .withColumn("upset_rate", round_half_even(F.col("upsets") / F.col("games"), 3)))
+
+
 def value_counts(df: DataFrame, col: str, out: str = "count") -> DataFrame:
     """Frequency of each value, most frequent first, ties by value."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(out)).orderBy(F.col(out).desc(), F.col(col))

@@ -110,6 +110,12 @@ def upsets_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.upsets_by_round(M.seed_pairs(oriented(spark, base_dir)))
 
 
+def upset_seed_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per round and sorted seed pair over all historic labelled games:
+    games, upsets and upset rate, the full grid behind the pair shares."""
+    return P.upset_seed_matrix(M.seed_pairs(oriented(spark, base_dir)))
+
+
 def _pg_sql(total: str) -> str:
     return (f"CASE WHEN try_cast(g AS DOUBLE) = 0 THEN NULL ELSE "
             f"round_even(try_cast({total} AS DOUBLE) / try_cast(g AS DOUBLE) * 10, 0) / 10 END")
@@ -213,3 +219,8 @@ c AS (SELECT round, CAST(sum(underdog_upset) AS BIGINT) AS upsets, count(*) AS g
       WHERE underdog_upset IS NOT NULL GROUP BY round HAVING sum(underdog_upset) > 0)
 SELECT round, upsets, round_even(upsets / sum(upsets) OVER () * 1000, 0) / 1000 AS share, games,
        round_even(upsets / games * 1000, 0) / 1000 AS upset_rate FROM c"""
+
+UPSET_SEED_MATRIX_SQL = "WITH " + GAMES_SQL_CTE + """
+SELECT round, lo, hi, count(*) AS games, CAST(sum(underdog_upset) AS BIGINT) AS upsets,
+       round_even(sum(underdog_upset) / count(*) * 1000, 0) / 1000 AS upset_rate
+FROM pairs WHERE underdog_upset IS NOT NULL GROUP BY round, lo, hi"""
