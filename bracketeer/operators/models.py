@@ -217,6 +217,12 @@ def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
         qe = qe.withColumn("cell", _cell_key([F.col(a) for a in axes])).drop(*axes)
         re_ = r.withColumn("cell", _cell_key([F.floor(F.col(f"r_{f}") / h) for f in grid]))
         pairs = qe.join(re_, "cell").select(*qk, *rk, "r_label", d2.alias("d2"))
+        if not final:
+            # Every row within distance h of a query lies in its block, and a
+            # query is settled only when k of them do; so only pairs within h
+            # matter, a small share of the block, and the rest never reach
+            # the shuffle.
+            pairs = pairs.filter(F.col("d2") <= h * h)
         w = Window.partitionBy(*qk).orderBy("d2", *rk)
         # Only the first k per query survive: Spark keeps a top-k per
         # query before and after the shuffle instead of sorting all pairs.
@@ -225,7 +231,7 @@ def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
         if final:
             settled.append(ranked)
             break
-        ok = ranked.filter((F.col("k") == k) & (F.col("d2") <= h * h)).select(*qk)
+        ok = ranked.filter(F.col("k") == k).select(*qk)
         settled.append(ranked.join(ok, qk, "left_semi"))
         remaining = cut(remaining.join(ok, qk, "left_anti"))
         if remaining.isEmpty():
