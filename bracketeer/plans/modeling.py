@@ -152,6 +152,17 @@ def _test_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(test).withColumn("score", vector_to_array("probability")[1])
 
 
+def test_set_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per complete test game: the chosen model's upset prediction and
+    probability beside the game's round, teams, listed seeds and true label
+    (the frame the test-set report and profile are cut from)."""
+    preds = _test_predictions(spark, base_dir).select(
+        *X.GAME_KEY, F.col("prediction").cast("int").alias("predicted_upset"), F.col("score").alias("upset_probability"))
+    games = relative_games(spark, base_dir).select(*X.GAME_KEY, "season", "round", "seed_f", "team_f", "seed_u", "team_u",
+                                                   "underdog_upset")
+    return games.join(preds, X.GAME_KEY)
+
+
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each feature in a default forest (100 trees) fitted on
     the complete training games, least important first."""

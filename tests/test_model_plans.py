@@ -51,3 +51,17 @@ def test_bracket_profile_counts(spark, base):
     prof = live.bracket_profile(spark, base)
     per = prof.groupBy("bracket_id", "kind").agg(F.sum("games").alias("g")).collect()
     assert per and all(r.g == live.GAMES_PER_BRACKET for r in per)
+
+
+def test_test_set_predictions(spark, base):
+    from bracketeer.operators.features import MODEL_FEATURES
+    from bracketeer.plans.features import standardized_features
+
+    preds = modeling.test_set_predictions(spark, base).toPandas()
+    std = standardized_features(spark, base).toPandas()
+    complete = std[(std.side == "test")].dropna(subset=MODEL_FEATURES + ["underdog_upset"])
+    assert len(preds) == len(complete)
+    assert not preds.duplicated(["division_id", "game_ord"]).any()
+    assert preds.predicted_upset.isin([0, 1]).all()
+    assert preds.upset_probability.between(0, 1).all()
+    assert ((preds.upset_probability > 0.5).astype(int) == preds.predicted_upset).all()
