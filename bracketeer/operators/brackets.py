@@ -141,13 +141,15 @@ def fill_holes(first: DataFrame, play_in_winners: DataFrame) -> DataFrame:
 
 
 def forecast(slots: DataFrame, entrant_rows: DataFrame, predict: Callable[[DataFrame], DataFrame],
-             cut: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+             cut: Callable[[DataFrame], DataFrame] = lambda df: df, extra: tuple[str, ...] = ()) -> DataFrame:
     """Roll every bracket forward: play-ins, hole filling, then rounds 1-6,
     each round's games built from the previous round's winners.
 
     ``predict`` adds ``underdog_upset`` (0/1) to oriented games; ``cut``
     may materialise each round (e.g. a checkpoint) so the plan of round k
-    does not recompute rounds 0..k-1. Returns one row per predicted game.
+    does not recompute rounds 0..k-1; ``extra`` names further columns the
+    predictor adds that the result keeps. Returns one row per predicted
+    game.
     """
     play_in, first = start_games(slots, entrant_rows)
     rounds = []
@@ -159,7 +161,7 @@ def forecast(slots: DataFrame, entrant_rows: DataFrame, predict: Callable[[DataF
         rounds.append(played)
         games = advance(played)
     cols = ["bracket_id", "round", "slot", "seed_f", "team_f", "seed_u", "team_u", "underdog_upset",
-            F.col("w.team").alias("winner")]
+            F.col("w.team").alias("winner"), *extra]
     out = rounds[0].select(*cols)
     for r in rounds[1:]:
         out = out.unionByName(r.select(*cols))

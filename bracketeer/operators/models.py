@@ -163,7 +163,7 @@ def _cell_key(cols: list) -> "F.Column":
 # Features that place rows on the search grid. Any subset is correct (a row
 # outside the block is farther than h in one of them); blocking on every
 # model feature costs 3^6 = 729 cell keys per query row but keeps each
-# block to a small share of the reference rows, where blocking on three
+# block to a small share of the labelled rows, where blocking on three
 # features leaves a block with a large share of them.
 GRID_FEATURES = MODEL_FEATURES
 # Factor by which the cell width grows for queries not settled yet: a small
@@ -172,14 +172,14 @@ GRID_FEATURES = MODEL_FEATURES
 GROWTH = 2.0 ** 0.5
 
 
-def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
+def knn_neighbours(queries: DataFrame, labelled: DataFrame, max_k: int = 100,
                    features: list[str] = MODEL_FEATURES, key: list[str] = GAME_KEY,
                    cut=lambda df: df, grid: list[str] | None = None) -> DataFrame:
-    """The ``max_k`` nearest reference rows (Euclidean distance, ties by the
-    reference key) of every query row, exactly, without comparing all pairs.
+    """The ``max_k`` nearest labelled rows (Euclidean distance, ties by the
+    labelled key) of every query row, exactly, without comparing all pairs.
 
     Rows are placed on a grid of cells of width h over ``grid`` features. A
-    query is compared only with reference rows in its own and the
+    query is compared only with labelled rows in its own and the
     neighbouring cells (an equi-join on the cell key); any row outside that
     block is farther than h, so when the query's k-th nearest candidate lies
     within h its list is final. Queries not settled yet are tried again with
@@ -190,7 +190,7 @@ def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
     """
     spark = queries.sparkSession
     q = queries.select(*[F.col(c).alias(f"q_{c}") for c in key], *[F.col(f).cast("double").alias(f"q_{f}") for f in features])
-    r = reference.select(*[F.col(c).alias(f"r_{c}") for c in key], *[F.col(f).cast("double").alias(f"r_{f}") for f in features],
+    r = labelled.select(*[F.col(c).alias(f"r_{c}") for c in key], *[F.col(f).cast("double").alias(f"r_{f}") for f in features],
                          F.col(LABEL).cast("int").alias("r_label"))
     stats = r.agg(F.count(F.lit(1)).alias("n"), *[F.min(f"r_{f}").alias(f"lo_{f}") for f in features],
                   *[F.max(f"r_{f}").alias(f"hi_{f}") for f in features]).first()
@@ -243,14 +243,14 @@ def knn_neighbours(queries: DataFrame, reference: DataFrame, max_k: int = 100,
     return out
 
 
-def knn_votes(queries: DataFrame, reference: DataFrame, max_k: int = 100, features: list[str] = MODEL_FEATURES,
+def knn_votes(queries: DataFrame, labelled: DataFrame, max_k: int = 100, features: list[str] = MODEL_FEATURES,
               key: list[str] = GAME_KEY, cut=lambda df: df) -> DataFrame:
     """k-nearest-neighbour prediction of every query row for every k from 1
-    to ``max_k``: pred = 1 when more than k/2 of the k nearest reference
+    to ``max_k``: pred = 1 when more than k/2 of the k nearest labelled
     rows are labelled 1 (a tie votes 0); ``share`` is that fraction, the
     score of the k-neighbour classifier. One running sum per query gives
     every k at once."""
-    nb = knn_neighbours(queries, reference, max_k, features, key, cut)
+    nb = knn_neighbours(queries, labelled, max_k, features, key, cut)
     qk = [f"q_{c}" for c in key]
     w = Window.partitionBy(*qk).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     votes = nb.withColumn("ones", F.sum("r_label").over(w))

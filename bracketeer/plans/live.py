@@ -82,20 +82,25 @@ def bracket_round_advance(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("b.seed").alias("seed_b"), F.col("b.team").alias("team_b"))
 
 
-def _model_predictor(spark: SparkSession, base_dir: str):
+SCALED_FEATURES = [f + "_z" for f in X.MODEL_FEATURES]
+
+
+def _model_predictor(spark: SparkSession, base_dir: str, keep_features: bool = False):
     """Predictor for oriented live games: the chosen model on features
     standardised with the training statistics; a feature a side lacks
-    (no live season line) takes the training mean."""
+    (no live season line) takes the training mean. With ``keep_features``
+    the standardised features stay on the games (``<feature>_z``)."""
     stats = fitted_statistics(spark, base_dir)
     model = chosen_model(spark, base_dir)
-    scaled = [f + "_z" for f in X.MODEL_FEATURES]
+    scaled = SCALED_FEATURES
     assembler = VectorAssembler(inputCols=scaled, outputCol="features")
 
     def predict(games: DataFrame) -> DataFrame:
         std = X.standardize(games, stats, suffix="_z").fillna(0.0, subset=scaled)
         scored = model.transform(assembler.transform(std))
-        return scored.withColumn("underdog_upset", F.col("prediction").cast("int")).drop(
-            "features", "rawPrediction", "probability", "prediction", *scaled)
+        out = scored.withColumn("underdog_upset", F.col("prediction").cast("int")).drop(
+            "features", "rawPrediction", "probability", "prediction")
+        return out if keep_features else out.drop(*scaled)
     return predict
 
 
@@ -112,6 +117,17 @@ def bracket_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
                                             "team_u", "underdog_upset", "winner")
 
 
+def live_round_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per live bracket, round and slot: the standardised model features of
+    the game the forecast plays there, as the model scored it (training
+    statistics; a figure an entrant lacks counts as the training mean)."""
+    slots = _slots(spark, base_dir)
+    fc = B.forecast(slots, _entrants(spark, base_dir), _model_predictor(spark, base_dir, keep_features=True),
+                    cut=checkpointed, extra=tuple(SCALED_FEATURES))
+    return fc.select("bracket_id", "round", "slot", "team_f", "team_u",
+                     *[F.col(z).alias(f) for z, f in zip(SCALED_FEATURES, X.MODEL_FEATURES)])
+
+
 def bracket_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per forecast bracket: games and upsets per round and per sorted seed
     pair."""

@@ -21,10 +21,27 @@ def _norm(v, digits):
     return v
 
 
+def _same_value(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        # Sums in another order may differ in the last bits, and a value
+        # right at a rounding boundary may then round either way.
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5 * 10.0 ** -digits)
+    return a == b
+
+
+def _same_row(a, b, digits: int) -> bool:
+    return len(a) == len(b) and all(_same_value(x, y, digits) for x, y in zip(a, b))
+
+
 def rows_of(pdf: pd.DataFrame, columns, digits: int):
     pdf = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None)
     out = [tuple(_norm(v, digits) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    # Sorted on a coarser rounding, so two engines' last-digit differences
+    # do not change the order.
+    def key(r):
+        coarse = tuple((x is None, str(round(x, digits - 2)) if isinstance(x, float) else str(x)) for x in r)
+        return coarse, tuple((x is None, str(x)) for x in r)
+    return sorted(out, key=key)
 
 
 def assert_same_rows(spark_df, con, sql: str, digits: int = 6, ordered: bool = False):
@@ -40,5 +57,5 @@ def assert_same_rows(spark_df, con, sql: str, digits: int = 6, ordered: bool = F
         g = rows_of(got, got.columns, digits)
         w = rows_of(want, want.columns, digits)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
-    diff = [(a, b) for a, b in zip(g, w) if a != b]
+    diff = [(a, b) for a, b in zip(g, w) if not _same_row(a, b, digits)]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"

@@ -65,3 +65,15 @@ def test_test_set_predictions(spark, base):
     assert preds.predicted_upset.isin([0, 1]).all()
     assert preds.upset_probability.between(0, 1).all()
     assert ((preds.upset_probability > 0.5).astype(int) == preds.predicted_upset).all()
+
+
+def test_live_round_features_follow_the_forecast(spark, base):
+    from bracketeer.operators.features import MODEL_FEATURES
+
+    feats = live.live_round_features(spark, base).toPandas()
+    fc = live.bracket_forecast(spark, base).toPandas()
+    assert (feats.groupby("bracket_id").size() == live.GAMES_PER_BRACKET).all()
+    m = feats.merge(fc, on=["bracket_id", "round", "slot"], suffixes=("", "_fc"))
+    assert len(m) == len(fc)
+    assert (m.team_f == m.team_f_fc).all() and (m.team_u.fillna("") == m.team_u_fc.fillna("")).all()
+    assert feats[MODEL_FEATURES].notna().all().all()

@@ -32,7 +32,7 @@ def test_knn_votes_match_brute_force(spark):
     rkey = list(zip(ref.division_id, ref.game_ord))
     for _, q in qry.iterrows():
         d2 = ((rx - q[FEATS].to_numpy(dtype=float)) ** 2).sum(axis=1)
-        # Ties in distance are broken by the reference key.
+        # Ties in distance are broken by the key of the labelled row.
         order = sorted(range(len(ref)), key=lambda i: (d2[i], rkey[i]))
         ones = np.cumsum(ref.underdog_upset.to_numpy()[order][:25])
         want = (ones * 2 > np.arange(1, 26)).astype(int)
