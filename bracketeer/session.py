@@ -3,6 +3,7 @@ script, and the shared folder where jobs keep stored tables."""
 
 from __future__ import annotations
 
+import getpass
 import os
 import tempfile
 
@@ -42,19 +43,26 @@ def build_session(master: str | None = None, app_name: str = "bracketeer",
 def shared_dir(spark: SparkSession) -> str:
     """Folder for stored tables and checkpoints, shared by all executors.
 
-    Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only a local-mode session without one gets a fresh
-    private folder; a cluster session must name one.
+    Taken from the session: the configured ``spark.checkpoint.dir`` (Spark
+    puts each context's own checkpoints in a subfolder of it, while stored
+    results, keyed by their inputs and this library's code, sit beside them
+    and are reused by later sessions), else the context's checkpoint
+    folder. Only a local-mode session without either gets a folder of its
+    own, the same for every local session of the user; a cluster session
+    must name one.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if path:
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(path)
-        return path.rstrip("/")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    path = tempfile.mkdtemp(prefix="bracketeer-")
+    path = os.path.join(tempfile.gettempdir(), f"bracketeer-{getpass.getuser()}")
+    os.makedirs(path, exist_ok=True)
     sc.setCheckpointDir(path)
     return path
 

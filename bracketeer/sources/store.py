@@ -3,7 +3,8 @@ same inputs, or build it, write it and read it back.
 
 Results live under the session's shared folder (see
 ``bracketeer.session.shared_dir``), keyed by a fingerprint of the input
-files, so a changed input never reuses an old result. Every build writes
+files and of the library's code, so a changed input or a changed job never
+reuses an old result. Every build writes
 into a fresh attempt folder and a result counts only when Spark's commit
 marker (``_SUCCESS``) is there; a build interrupted by lost executors is
 simply ignored and rebuilt, and nothing is ever deleted.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _code_fingerprint() -> str:
+    """Hash of this library's source files: a stored result is reused only
+    by the code that built it."""
+    h = hashlib.sha256()
+    for path in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """Hash of the input locations, sizes and modification times."""
-    h = hashlib.sha256((STORE_VERSION + "|" + salt).encode())
+    """Hash of the input locations, sizes and modification times, and of
+    the code that builds from them."""
+    h = hashlib.sha256((STORE_VERSION + "|" + _code_fingerprint() + "|" + salt).encode())
     for path in sorted(paths):
         p, fs = _fs(spark, path)
         st = fs.getFileStatus(p)
