@@ -170,6 +170,10 @@ GRID_FEATURES = MODEL_FEATURES
 # step settles each query close to its own k-th distance, and in six
 # dimensions the block size grows with the sixth power of the width.
 GROWTH = 2.0 ** 0.5
+# First cell width, in units of (k / n)^(1/d), the radius that would hold k
+# of n rows spread evenly over a unit cube; measured best between 2.5 and 3
+# on standardised game features (smaller starts need more rounds).
+INITIAL_WIDTH = 3.0
 
 
 def knn_neighbours(queries: DataFrame, labelled: DataFrame, max_k: int = 100,
@@ -201,7 +205,7 @@ def knn_neighbours(queries: DataFrame, labelled: DataFrame, max_k: int = 100,
         return spark.createDataFrame([], ", ".join([f"q_{c} bigint" for c in key] + [f"r_{c} bigint" for c in key] + ["r_label int", "d2 double", "k int"]))
     grid = [f for f in (grid or GRID_FEATURES) if f in features] or features[:3]
     span = max(max(stats[f"hi_{f}"], qstats[f"hi_{f}"]) - min(stats[f"lo_{f}"], qstats[f"lo_{f}"]) for f in grid)
-    h = max(2.0 * (k / n_ref) ** (1.0 / len(features)), 1e-9)
+    h = max(INITIAL_WIDTH * (k / n_ref) ** (1.0 / len(features)), 1e-9)
     qk, rk = [f"q_{c}" for c in key], [f"r_{c}" for c in key]
     d2 = sum(((F.col(f"q_{f}") - F.col(f"r_{f}")) ** 2 for f in features), F.lit(0.0))
     remaining = q
