@@ -156,7 +156,7 @@ def predict(docs: DataFrame, langs: list[str], chances: np.ndarray, vocabulary:
         if len(table) > KEPT:
             table.clear()
         found = [words(t) for t in texts]
-        missing = list(set().union(*found).difference(table))
+        missing = list(set().union(*found).difference(table)) if langs else []
         for part in batched(missing, WORDS_AT_ONCE):
             table.update(zip(part, forward(part, model.value, vocabulary)))
         out = []
