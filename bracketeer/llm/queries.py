@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.llm import bpe, counts, exact, language, packing, personal, rules, sharding, simhash
+from bracketeer.llm import bpe, counts, exact, language, packing, passages, personal, rules, sharding, simhash
 from bracketeer.llm.chunks import vocabulary_path
 from bracketeer.session import table_path
 
@@ -73,3 +73,9 @@ def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, and whether it is over 1024."""
     found = counts.token_counts(documents(spark, base_dir), vocabulary_path("byte_bpe_50k.json"))
     return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier."""
+    found = passages.without_repeats(documents(spark, base_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
