@@ -29,7 +29,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal.find_personal(documents(spark, base_dir))
     base = F.filter("spans", lambda s: s["kind"].isin(*personal.BASE))
-    number = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.BASE]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    number = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.BASE]
     return found.select("doc_id", *number, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
