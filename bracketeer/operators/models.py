@@ -3,10 +3,9 @@
 classification reports.
 
 Training data are standardised, complete training games with a ``fold``
-column. A search fits every candidate on every fold split; fits of one
-fold run in parallel threads (each fit is its own set of Spark jobs), and
-the metrics of a fold's candidates come from one pass over their
-predictions.
+column. A search fits every candidate on every fold split; fits run in
+parallel threads (each fit is its own set of Spark jobs), and each is scored
+on its held-out fold. Forests share trees (see ``forests``).
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketeer.functions.numbers import round_half_even
+from bracketeer.operators import forests
 from bracketeer.operators.features import FOLDS, GAME_KEY, LABEL, MODEL_FEATURES
 
 # Candidate settings of the five model families.
@@ -34,13 +34,8 @@ FOREST_SPLIT = [2 ** i for i in range(1, 10)]
 FOREST_LEAF = [2 ** i for i in range(1, 10)]
 FOREST_DRAWS = 100
 SEED = 42
-# Spark grows trees level by level; depth is bounded explicitly. Forests
-# keep each row's node id beside the data (cacheNodeIds) instead of shipping
-# every partly grown tree with each task, which would make task
-# serialisation the bottleneck of a many-tree search.
-FOREST_MAX_DEPTH = 10
 LOGREG_MAX_ITER = 500
-SVM_MAX_ITER = 100
+SVM_MAX_ITER = 1000
 # Stopping tolerance of the iterative fits (the usual default of the
 # array-library estimators these searches mirror).
 FIT_TOL = 1e-4
@@ -56,40 +51,48 @@ def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
 
 def forest_candidates(draws: int = FOREST_DRAWS, seed: int = SEED) -> list[dict]:
     """``draws`` distinct settings drawn at random (fixed seed) from the
-    grid trees x impurity x min split x min leaf. Spark forests have no
-    minimum split size, so that setting only distinguishes candidates."""
+    grid trees x impurity x min split x min leaf."""
     grid = list(itertools.product(FOREST_TREES, FOREST_IMPURITY, FOREST_SPLIT, FOREST_LEAF))
     picks = np.random.RandomState(seed).choice(len(grid), size=min(draws, len(grid)), replace=False)
     return [dict(zip(["trees", "impurity", "min_split", "min_leaf"], grid[i])) for i in picks]
 
 
-def family_candidates(family: str, n_train: int, class_shares: list[float] | None = None) -> list[tuple[dict, object]]:
-    """(settings, estimator) for every candidate of a family.
+def family_candidates(family: str, n_train: int) -> list[tuple[dict, object]]:
+    """(settings, estimator) for every candidate of a family, for a fit on
+    ``n_train`` rows.
 
     Regularisation strength C becomes Spark's regParam = 1 / (C * n) (the
     penalty of the summed loss over n rows); features are standardised
-    already, so Spark's own standardisation is off.
+    already, so Spark's own standardisation is off. Naive Bayes with given
+    priors reads them as the row weights of ``with_prior_weights``.
     """
     n = max(n_train, 1)
     if family == "logistic_regression":
         return [({"C": c}, LogisticRegression(regParam=1.0 / (c * n), maxIter=LOGREG_MAX_ITER, tol=FIT_TOL,
-                                                       standardization=False))
-                for c in C_GRID]
+                                              standardization=False)) for c in C_GRID]
     if family == "linear_svm":
         return [({"C": c}, LinearSVC(regParam=1.0 / (c * n), maxIter=SVM_MAX_ITER, tol=FIT_TOL,
-                                              standardization=False)) for c in C_GRID]
+                                     standardization=False)) for c in C_GRID]
     if family == "naive_bayes":
-        out = [({"priors": "estimated"}, NaiveBayes(modelType="gaussian"))]
-        if class_shares:
-            out.append(({"priors": "class shares"}, NaiveBayes(modelType="gaussian", weightCol="prior_weight")))
-        return out
+        return [({"priors": "fitted"}, NaiveBayes(modelType="gaussian")),
+                ({"priors": "given"}, NaiveBayes(modelType="gaussian", weightCol="prior_weight"))]
     if family == "random_forest":
-        return [(p, RandomForestClassifier(numTrees=p["trees"], impurity=p["impurity"], minInstancesPerNode=p["min_leaf"],
-                                           maxDepth=FOREST_MAX_DEPTH, cacheNodeIds=True, seed=SEED))
-                for p in forest_candidates()]
+        return [(p, forests.estimator(p["trees"], p["impurity"], p["min_leaf"], SEED)) for p in forest_candidates()]
     raise ValueError(family)
 
 
+def with_prior_weights(train: DataFrame, priors: dict[float, float]) -> DataFrame:
+    """Row weights that give each class its prior: the prior divided by the
+    class's share of these rows. Within a class all weights are equal, so
+    means and variances stay as they are."""
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    total = sum(counts.values())
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == label, priors.get(label, 0.0) * total / n).otherwise(weight)
+    return train.withColumn("prior_weight", weight)
+
+
 def _score_column(df: DataFrame) -> DataFrame:
     """Score for AUC: probability of class 1 where the model has one, else
     the raw margin of class 1."""
@@ -108,25 +111,31 @@ def fold_metrics(preds: DataFrame) -> tuple[float, float]:
     return float(acc), float(auc)
 
 
-def cross_validate(spark: SparkSession, data: DataFrame, family: str, candidates: list[tuple[dict, object]],
+def cross_validate(spark: SparkSession, data: DataFrame, family: str, priors: dict[float, float] | None = None,
                    folds: int = FOLDS, parallelism: int = 16) -> DataFrame:
     """Accuracy and AUC of every candidate on every held-out fold.
 
     Each optimiser step of a fit is one short Spark job, so a single fit
     rarely fills the cluster; ``parallelism`` fits are submitted at once
-    and the scheduler interleaves their jobs."""
+    and the scheduler interleaves their jobs. Forests share their fits."""
+    if family == "random_forest":
+        settings = forest_candidates()
+        scored = forests.cross_validated(spark, data, settings, folds, SEED)
+        keys = ["candidate", "fold"]
+        accuracy = scored.groupBy(*keys).agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+        names = spark.createDataFrame([(i, repr(p)) for i, p in enumerate(settings)], "candidate int, params string")
+        return (accuracy.join(auc_by_group(scored, keys), keys).join(names, "candidate")
+                .select(F.lit(family).alias("family"), "candidate", "params", "fold", "accuracy", "auc"))
     data = data.cache()
-    rows = []
+    trains = [with_prior_weights(data.filter(F.col("fold") != f), priors or {}) for f in range(folds)]
+    jobs = [(f, number, *candidate) for f, train in enumerate(trains)
+            for number, candidate in enumerate(family_candidates(family, train.count()))]
 
     def run(job):
-        ci, (params, est), f = job
-        train = data.filter(F.col("fold") != f)
-        valid = data.filter(F.col("fold") == f)
-        model = est.fit(train)
-        acc, auc = fold_metrics(model.transform(valid))
-        return (family, ci, repr(params), f, acc, auc)
-
-    jobs = [(ci, cand, f) for f in range(folds) for ci, cand in enumerate(candidates)]
+        f, number, params, est = job
+        acc, auc = fold_metrics(est.fit(trains[f]).transform(data.filter(F.col("fold") == f)))
+        return (family, number, repr(params), f, acc, auc)
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(run, jobs))
     data.unpersist()

@@ -12,7 +12,7 @@ from bracketeer.operators import features as X
 from bracketeer.operators.matchups import LABELLED_COLUMNS, SPARSE_COLUMNS
 from bracketeer.plans.labelled import GAMES_SQL_CTE, LABELLED_INPUTS, stored_labelled_games
 from bracketeer.session import table_path
-from bracketeer.sources.store import input_fingerprint, store_rows
+from bracketeer.sources.store import input_fingerprint, materialize_if_absent
 
 TOV_COLUMNS = ["tov_pg_f", "tov_pg_u"]
 PF_COLUMNS = ["pf_pg_f", "pf_pg_u"]
@@ -80,8 +80,8 @@ def impute_games(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[st
     profile = X.null_counts(g, FEATURE_COLUMNS).collect()
     dropped = sorted(r["column_name"] for r in profile if r["column_name"] not in TOV_COLUMNS + PF_COLUMNS)
     fp = input_fingerprint(spark, [table_path(base_dir, t) for t in LABELLED_INPUTS])
-    store_rows(spark, "dropped_null_columns", fp,
-               spark.createDataFrame([(c,) for c in dropped], "column_name string"))
+    materialize_if_absent(spark, "dropped_null_columns", fp,
+                          lambda: spark.createDataFrame([(c,) for c in dropped], "column_name string"))
     return imputed.drop(*dropped), dropped
 
 

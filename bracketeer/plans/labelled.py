@@ -46,8 +46,14 @@ def stored_labelled_games(spark: SparkSession, base_dir: str) -> DataFrame:
     when it was built from the same inputs, else built and stored
     partitioned by season."""
     fp = input_fingerprint(spark, [table_path(base_dir, t) for t in LABELLED_INPUTS])
-    stored = materialize_if_absent(spark, "labelled_games", fp, lambda: build_labelled_games(spark, base_dir),
-                                   partition_by=["season"])
+
+    def build() -> DataFrame:
+        # Beside the table stands which names keep games out of it. Rows of
+        # a season meet before the write, so that each folder holds few files.
+        materialize_if_absent(spark, "unmatched_game_names", fp, lambda: unmatched_game_names(spark, base_dir))
+        return build_labelled_games(spark, base_dir).hint("rebalance", "season")
+
+    stored = materialize_if_absent(spark, "labelled_games", fp, build, partition_by=["season"])
     return stored.select(*M.LABELLED_COLUMNS, *M.SPARSE_COLUMNS)
 
 

@@ -129,16 +129,18 @@ def live_round_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bracket_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per forecast bracket: games and upsets per round and per sorted seed
-    pair."""
-    fc = forecast(spark, base_dir).withColumn("lo", F.least("seed_f", "seed_u")).withColumn("hi", F.greatest("seed_f", "seed_u"))
-    by_round = (fc.groupBy("bracket_id", "round").agg(F.count(F.lit(1)).alias("games"), F.sum("underdog_upset").alias("upsets"))
-                .select("bracket_id", F.lit("round").alias("kind"), "round", F.lit(None).cast("int").alias("lo"),
-                        F.lit(None).cast("int").alias("hi"), "games", "upsets"))
-    by_pair = (fc.groupBy("bracket_id", "lo", "hi").agg(F.count(F.lit(1)).alias("games"), F.sum("underdog_upset").alias("upsets"))
-               .select("bracket_id", F.lit("seed_pair").alias("kind"), F.lit(None).cast("int").alias("round"), "lo", "hi",
-                       "games", "upsets"))
-    return by_round.unionByName(by_pair)
+    """Per forecast bracket: games and upsets per round (kind ``round``) and
+    per sorted seed pair (``seed_pair``), and every game in the order of
+    rounds and slots with its teams and winner (``game``)."""
+    fc = (checkpointed(forecast(spark, base_dir))
+          .withColumn("lo", F.least("seed_f", "seed_u")).withColumn("hi", F.greatest("seed_f", "seed_u")))
+    sums = [F.count(F.lit(1)).alias("games"), F.sum("underdog_upset").alias("upsets")]
+    by_round = fc.groupBy("bracket_id", "round").agg(*sums).withColumn("kind", F.lit("round"))
+    by_pair = fc.groupBy("bracket_id", "lo", "hi").agg(*sums).withColumn("kind", F.lit("seed_pair"))
+    games = fc.select("bracket_id", F.lit("game").alias("kind"), "round", "lo", "hi", F.lit(1).cast("bigint").alias("games"),
+                      F.col("underdog_upset").cast("bigint").alias("upsets"), "slot", "team_f", "team_u", "winner")
+    return (games.unionByName(by_round, allowMissingColumns=True).unionByName(by_pair, allowMissingColumns=True)
+            .orderBy("bracket_id", "kind", "round", "slot", "lo", "hi"))
 
 
 GAMES_PER_BRACKET = 4 + sum(2 ** (FINAL_ROUND - r) for r in range(1, FINAL_ROUND + 1))

@@ -9,24 +9,31 @@ queries reuse the fits instead of repeating them.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (LinearSVCModel, LogisticRegressionModel, NaiveBayesModel,
+                                       RandomForestClassificationModel)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketeer.functions.numbers import round_half_even
 from bracketeer.operators import features as X
+from bracketeer.operators import forests
 from bracketeer.operators import models as ML
 from bracketeer.plans.features import FEATURES_SQL_CTE, relative_games, standardized_games
 from bracketeer.plans.labelled import LABELLED_INPUTS
 from bracketeer.session import checkpointed, table_path
-from bracketeer.sources.store import input_fingerprint, materialize_if_absent
+from bracketeer.sources.store import input_fingerprint, materialize_if_absent, stored_model
 
 FAMILIES = ["knn", "naive_bayes", "logistic_regression", "linear_svm", "random_forest"]
 # Probability thresholds of the sweep.
 THRESHOLDS = [i / 20 for i in range(1, 20)]
-# Inverse regularisation of the chosen model (logistic regression).
-CHOSEN_C = 1.0
+# Family of the model that reports and forecasts use.
+CHOSEN_FAMILY = "logistic_regression"
+LOADERS = {"naive_bayes": NaiveBayesModel, "logistic_regression": LogisticRegressionModel, "linear_svm": LinearSVCModel,
+           "random_forest": RandomForestClassificationModel}
+# Training rows that one task of a fit reads at least: optimiser steps are
+# short jobs, and more tasks than needed would only add to their start-up.
+ROWS_PER_TASK = 20_000
 
 
 def _complete(spark: SparkSession, base_dir: str, side: str) -> DataFrame:
@@ -38,6 +45,18 @@ def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.assemble(X.assign_folds(_complete(spark, base_dir, "train")))
 
 
+def _fitting_rows(rows: DataFrame) -> DataFrame:
+    """Rows stored for repeated fits, in partitions of a useful size."""
+    stored = checkpointed(rows)
+    return checkpointed(stored.coalesce(stored.count() // ROWS_PER_TASK + 1))
+
+
+def class_priors(spark: SparkSession, base_dir: str) -> dict[float, float]:
+    """Share of each label over all labelled games."""
+    counts = relative_games(spark, base_dir).where(F.col(X.LABEL).isNotNull()).groupBy(X.LABEL).count().collect()
+    return {float(r[X.LABEL]): r["count"] / sum(c["count"] for c in counts) for r in counts}
+
+
 def _fingerprint(spark: SparkSession, base_dir: str, salt: str) -> str:
     return input_fingerprint(spark, [table_path(base_dir, t) for t in LABELLED_INPUTS], salt=salt)
 
@@ -64,25 +83,10 @@ def family_metrics(spark: SparkSession, base_dir: str, family: str) -> DataFrame
     def build() -> DataFrame:
         # Materialised once: every optimiser step of every fit is a Spark
         # job, and a short lineage keeps each of its tasks small.
-        data = checkpointed(training_frame(spark, base_dir))
+        data = _fitting_rows(training_frame(spark, base_dir))
         if family == "knn":
             return _knn_metrics(spark, data)
-        shares = None
-        if family == "naive_bayes":
-            # The second candidate is given class priors: the class shares of
-            # the training rows. Spark's estimator takes them as row weights
-            # prior / class count (scaled by the row count), which leave the
-            # per-class means and variances as they are.
-            counts = {int(r[0]): r[1] for r in data.groupBy("label").count().collect()}
-            total = sum(counts.values())
-            shares = [counts.get(c, 0) / total for c in sorted(counts)]
-            weight = F.lit(1.0)
-            for c, n in counts.items():
-                weight = F.when(F.col("label") == float(c), F.lit(shares[sorted(counts).index(c)] * total / n)).otherwise(weight)
-            data = data.withColumn("prior_weight", weight)
-        n_train = data.count()
-        cands = ML.family_candidates(family, n_train, shares)
-        return ML.cross_validate(spark, data, family, cands)
+        return ML.cross_validate(spark, data, family, class_priors(spark, base_dir))
     return materialize_if_absent(spark, f"cv_{family}", _fingerprint(spark, base_dir, family), build)
 
 
@@ -137,13 +141,24 @@ def knn_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.knn_votes(test, train, cut=checkpointed).select(*X.GAME_KEY, "k", "pred")
 
 
+def refitted(spark: SparkSession, base_dir: str, family: str):
+    """The best candidate of a family by AUC, fitted again on all complete
+    training games: the model and a row with its settings. Both are stored,
+    so reports and forecasts load what the first of them has built."""
+    def build():
+        per = ML.summarize_candidates(family_metrics(spark, base_dir, family))
+        best = ML.best_candidates(per).select("family", "candidate", "params", F.col("mean_auc").alias("cv_auc"))
+        data = ML.with_prior_weights(_fitting_rows(ML.assemble(_complete(spark, base_dir, "train"))), class_priors(spark, base_dir))
+        _, estimator = ML.family_candidates(family, data.count())[best.first()["candidate"]]
+        return estimator.fit(data), best
+
+    return stored_model(spark, family, _fingerprint(spark, base_dir, f"refit {family}"), build, LOADERS[family].load)
+
+
 def chosen_model(spark: SparkSession, base_dir: str):
-    """The model used for live brackets and test reports: logistic
-    regression on all complete training games."""
-    data = checkpointed(ML.assemble(_complete(spark, base_dir, "train")))
-    n = data.count()
-    return LogisticRegression(regParam=1.0 / (CHOSEN_C * max(n, 1)), maxIter=ML.LOGREG_MAX_ITER, tol=ML.FIT_TOL,
-                              standardization=False).fit(data)
+    """The model of test reports and live brackets: the best logistic
+    regression of the search."""
+    return refitted(spark, base_dir, CHOSEN_FAMILY)[0]
 
 
 def _test_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +182,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each feature in a default forest (100 trees) fitted on
     the complete training games, least important first."""
     data = ML.assemble(_complete(spark, base_dir, "train"))
-    model = RandomForestClassifier(numTrees=100, cacheNodeIds=True, seed=ML.SEED).fit(data)
+    model = forests.estimator(100, "gini", 1, ML.SEED).fit(data)
     imp = model.featureImportances.toArray().tolist()
     rows = [(f, float(v)) for f, v in zip(X.MODEL_FEATURES, imp)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy("importance", "feature")

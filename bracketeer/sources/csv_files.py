@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HEADER = ["Seed", "Team", "Seed.1", "Team.1"]
+# Blanks at the ends of names stay, and quotes inside names are doubled, as
+# other readers of such files expect.
+FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 SCHEMA = "`Seed` int, `Team` string, `Seed.1` int, `Team.1` string"
 
 
@@ -22,7 +25,7 @@ def write_start_brackets(slots: DataFrame, path: str) -> None:
             .sortWithinPartitions("bracket_id", "round", "slot")
             .select("bracket_id", F.col("seed").alias("Seed"), F.col("team").alias("Team"),
                     F.col("seed_b").alias("Seed.1"), F.col("team_b").alias("Team.1")))
-    rows.write.mode("errorifexists").partitionBy("bracket_id").option("header", True).csv(path)
+    rows.write.mode("errorifexists").partitionBy("bracket_id").options(**FORMAT).csv(path)
 
 
 def read_start_brackets(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +34,7 @@ def read_start_brackets(spark: SparkSession, path: str) -> DataFrame:
 
     A file of a bracket is far below the split size, so one task reads it
     from start to end and the row ids increase along its lines."""
-    df = (spark.read.option("header", True).schema(SCHEMA).csv(path)
+    df = (spark.read.options(**FORMAT).schema(SCHEMA).csv(path)
           .withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id()))
     w = Window.partitionBy("_file").orderBy("_pos")
     return df.select(F.col("bracket_id").cast("bigint").alias("bracket_id"),

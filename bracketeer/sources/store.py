@@ -41,24 +41,27 @@ def _code_fingerprint() -> str:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """Hash of the input locations, sizes and modification times, and of
-    the code that builds from them."""
+    """Hash of path, size and modification time of every input file, at any
+    depth, and of the code that builds from them."""
     h = hashlib.sha256((STORE_VERSION + "|" + _code_fingerprint() + "|" + salt).encode())
     for path in sorted(paths):
         p, fs = _fs(spark, path)
-        st = fs.getFileStatus(p)
-        summary = fs.getContentSummary(p)
-        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{st.getModificationTime()}".encode())
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+        h.update("\n".join([path, *sorted(found)]).encode())
     return h.hexdigest()[:20]
 
 
-def _complete_attempt(spark: SparkSession, root: str) -> str | None:
+def _complete_attempt(spark: SparkSession, root: str, last: str = "") -> str | None:
+    """The first attempt below ``root`` whose part ``last`` was finished."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return None
     for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
         attempt = st.getPath().toString()
-        marker, _ = _fs(spark, attempt + "/_SUCCESS")
+        marker, _ = _fs(spark, f"{attempt}{last}/_SUCCESS")
         if fs.exists(marker):
             return attempt
     return None
@@ -80,12 +83,18 @@ def materialize_if_absent(spark: SparkSession, name: str, fingerprint: str, buil
     return spark.read.parquet(found)
 
 
-def store_rows(spark: SparkSession, name: str, fingerprint: str, df: DataFrame) -> str:
-    """Write a small result (e.g. a column list kept for later jobs) next to
-    the stored tables; returns its location."""
-    path = f"{shared_dir(spark)}/tables/{name}/{fingerprint}/attempt-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("errorifexists").parquet(path)
-    return path
+def stored_model(spark: SparkSession, name: str, fingerprint: str, build: Callable[[], tuple[object, DataFrame]], load: Callable[[str], object]):
+    """A fitted model and the table of its settings: loaded when there is a
+    complete copy for ``fingerprint``, else built and saved. The settings are
+    written last and so mark a complete copy."""
+    root = f"{shared_dir(spark)}/models/{name}/{fingerprint}"
+    found = _complete_attempt(spark, root, "/settings")
+    if found is None:
+        found = f"{root}/attempt-{uuid.uuid4().hex}"
+        model, settings = build()
+        model.save(f"{found}/model")
+        settings.write.parquet(f"{found}/settings")
+    return load(f"{found}/model"), spark.read.parquet(f"{found}/settings")
 
 
 def read_stored(spark: SparkSession, name: str, fingerprint: str) -> DataFrame | None:
