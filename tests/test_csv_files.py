@@ -1,6 +1,6 @@
 """Start brackets written as headered text files and read back: an exact
 round trip on rows built here, with an unknown opponent, a name holding a
-comma and quotes, and a non-ASCII name (all names made up for the test)."""
+comma and quotes, names with blanks at their ends, and a non-ASCII name (all names made up for the test)."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def test_round_trip(spark, tmp_path):
         (5, 0, 0, 16, "North Ridge", 16, "Lake, Vale"),
         (5, 1, 0, 1, 'Stone "Old" College', 0, None),
         (5, 1, 1, 8, "Pine État", 9, "Oak Tech"),
-        (9, 1, 0, 2, "Elm U", 15, "Birch A&M"),
+        (9, 1, 0, 2, "Ash ", 15, " Birch A&M"),
     ]
     slots = spark.createDataFrame(rows, "bracket_id long, round int, slot int, seed int, team string, seed_b int, team_b string")
     out = str(tmp_path / "brackets")
@@ -30,5 +30,5 @@ def test_round_trip(spark, tmp_path):
         (5, 0, 16, "North Ridge", 16, "Lake, Vale"),
         (5, 1, 1, 'Stone "Old" College', 0, None),
         (5, 2, 8, "Pine État", 9, "Oak Tech"),
-        (9, 0, 2, "Elm U", 15, "Birch A&M"),
+        (9, 0, 2, "Ash ", 15, " Birch A&M"),
     ]

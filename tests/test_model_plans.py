@@ -51,6 +51,19 @@ def test_bracket_profile_counts(spark, base):
     prof = live.bracket_profile(spark, base)
     per = prof.groupBy("bracket_id", "kind").agg(F.sum("games").alias("g")).collect()
     assert per and all(r.g == live.GAMES_PER_BRACKET for r in per)
+    games = prof.where("kind = 'game'").toPandas()
+    assert not games.duplicated(["bracket_id", "round", "slot"]).any()
+    assert ((games.winner == games.team_u) == (games.upsets == 1)).all()
+
+
+def test_refitted_model_has_the_best_settings(spark, base):
+    """The stored model is loaded, not fitted again, and is the best one."""
+    best = next(r for r in modeling.logistic_regression_cv(spark, base).collect() if r.best)
+    model, settings = modeling.refitted(spark, base, "logistic_regression")
+    assert settings.first().params == best.params
+    games = modeling.training_frame(spark, base).count()
+    assert abs(model.getRegParam() - 1 / (eval(best.params)["C"] * games)) < 1e-12
+    assert modeling.refitted(spark, base, "logistic_regression")[0].uid == model.uid
 
 
 def test_test_set_predictions(spark, base):

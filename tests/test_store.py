@@ -34,3 +34,27 @@ def test_fingerprint_follows_inputs(spark, tmp_path):
     assert one == input_fingerprint(spark, [str(path)])
     path.write_text("ab")
     assert one != input_fingerprint(spark, [str(path)])
+
+
+def test_fingerprint_sees_files_at_any_depth(spark, tmp_path):
+    part = tmp_path / "table" / "season=2000" / "part-0"
+    part.parent.mkdir(parents=True)
+    part.write_text("a")
+    os.utime(part, (1000, 1000))
+    one = input_fingerprint(spark, [str(tmp_path / "table")])
+    part.write_text("b")
+    os.utime(part, (2000, 2000))
+    assert one != input_fingerprint(spark, [str(tmp_path / "table")])
+
+
+def test_labelled_games_come_with_a_name_report(spark, sf_dir):
+    from bracketeer.plans import labelled
+
+    labelled.labelled_games(spark, sf_dir).count()
+    tables = os.path.join(shared_dir(spark).replace("file:", ""), "tables")
+    games, = (os.path.join(d, a) for d, folders, _ in os.walk(os.path.join(tables, "labelled_games")) for a in folders if "attempt" in a)
+    report = next(os.path.join(d, a) for d, folders, _ in os.walk(os.path.join(tables, "unmatched_game_names")) for a in folders)
+    want = labelled.unmatched_game_names(spark, sf_dir)
+    assert spark.read.parquet(f"{report}/*").exceptAll(want).count() == 0
+    seasons = [f for f in os.listdir(games) if f.startswith("season=")]
+    assert seasons and all(len([p for p in os.listdir(os.path.join(games, s)) if p.endswith(".parquet")]) <= 2 for s in seasons)
