@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,10 +54,12 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     frequent = list(frequent_chunks(docs))
     table = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent, lengths(frequent) if frequent else ())))
 
-    name = uuid4().hex  # worker tables of another corpus start from another base
-
     def count(texts: list[str]) -> dict[str, list[int]]:
-        found = look_up(texts, worker_table("lengths", vocabulary, name), lengths, table.value)
+        # What a worker met in an earlier job still holds: lengths depend on
+        # the vocabulary alone.
+        known = worker_table("lengths", vocabulary)
+        known.update(table.value)
+        found = look_up(texts, known, lengths, table.value)
         return {"n_bytes": [len(t.encode()) for t in texts], "n_tokens": list(map(sum, found))}
 
     return map_texts(docs, "n_bytes long, n_tokens long", count)
