@@ -15,7 +15,7 @@ CHUNK = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 #: whole: there a cut could change the result.
 UNCUT = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u3000\ufeff]|<\|")
 #: Entries that a worker keeps before it starts afresh.
-KEPT = 400_000
+KEPT = 1_000_000
 #: Characters of the longest chunk that is kept.
 LONG = 64
 

@@ -69,7 +69,7 @@ class Merges:
         the leftmost pair of lowest rank becomes one token, in all words at
         once. Words hold 1 to ``LONGEST`` bytes."""
         out = [b""] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable").tolist()
         for start in range(0, len(order), BLOCK):
             block = order[start:start + BLOCK]
             sizes = np.array([len(words[i]) for i in block])
@@ -109,15 +109,19 @@ class Merges:
 
     def split(self, part: str) -> list[str]:
         """Words of a part that needs no special treatment."""
+        if part[:1] == " " and part[1:].isalpha():  # most parts: one word after a blank
+            return [part[1:].lower() if self.lower else part]
         return self.words.findall(part.lower() if self.lower else part)
 
     def exact(self, words: list[str]) -> list[bytes]:
         """Ids of words: long ones by the library, the others merged here."""
         raw = [w.encode() for w in words]
-        short = [i for i, r in enumerate(raw) if len(r) <= LONGEST]
-        out = dict(zip(short, self.merge([raw[i] for i in short])))
-        long = [i for i in range(len(words)) if i not in out]
-        return [b for _, b in sorted((out | dict(zip(long, self.by_library([words[i] for i in long])))).items())]
+        long = [w for w, r in zip(words, raw) if len(r) > LONGEST]
+        if not long:
+            return self.merge(raw)
+        merged = iter(self.merge([r for r in raw if len(r) <= LONGEST]))
+        whole = iter(self.by_library(long))
+        return [next(whole if len(r) > LONGEST else merged) for r in raw]
 
     def by_library(self, parts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in encode_all(self.path, parts)] if parts else []
@@ -125,12 +129,13 @@ class Merges:
     def encode(self, parts: list[str], words_to_ids=None) -> list[bytes]:
         """Ids of each part as the library gives them; ``words_to_ids``
         encodes distinct words, by default ``exact``."""
-        found = {p: None if SPECIAL.search(p) else self.split(p) for p in parts}
-        special = [p for p, words in found.items() if words is None]
+        special = [p for p in parts if SPECIAL.search(p)] if SPECIAL.search("\n".join(parts)) else []
         whole = dict(zip(special, self.by_library(special)))
-        words = list(set().union(*(w for w in found.values() if w)))
+        found = [None if p in whole else self.split(p) for p in parts]
+        words = list({w for part in found if part for w in part})
         ids = dict(zip(words, (words_to_ids or self.exact)(words)))
-        return [whole[p] if found[p] is None else b"".join(map(ids.__getitem__, found[p])) for p in parts]
+        return [whole[p] if w is None else ids[w[0]] if len(w) == 1 else b"".join(map(ids.__getitem__, w))
+                for p, w in zip(parts, found)]
 
 
 @lru_cache(maxsize=4)
