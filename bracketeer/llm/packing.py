@@ -49,22 +49,23 @@ def place(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Bin and offset of each length, longest first.
 
     Each one goes where the sum, over all residual gaps, of the squared
-    number of open bins with that gap grows least; this keeps bins of every
-    gap in stock, so that later lengths find an exact fit. Among equal places
-    the smallest gap wins, and an open bin wins over a new one.
+    number of open bins with that gap grows least, be it an open bin or a new
+    one; this keeps bins of every gap in stock, so that later lengths find an
+    exact fit. Among equal places the smallest gap wins, and an open bin wins
+    over a new one.
     """
     open_bins = np.zeros(capacity + 1, np.int64)
     stock: dict[int, list[int]] = defaultdict(list)
     bins, offsets, made = [0] * len(lengths), [0] * len(lengths), 0
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
         n = lengths[i]
-        # Growth of the sum, less what is the same everywhere, by gap; a bin
-        # that becomes full leaves the sum.
-        growth = open_bins[:capacity - n + 1] - open_bins[n:] + 1
-        growth[0] = -open_bins[n]
-        growth[open_bins[n:] == 0] = capacity * capacity
+        # Growth of the sum by gap; a bin that becomes full leaves the sum.
+        growth = 2 * (open_bins[:capacity - n + 1] - open_bins[n:] + 1)
+        growth[0] -= 1
+        growth[open_bins[n:] == 0] = 2 * capacity * capacity
+        in_new = 2 * open_bins[capacity - n] + 1 if n < capacity else 0
         gap = n + int(growth.argmin())
-        if open_bins[gap]:
+        if open_bins[gap] and growth[gap - n] <= in_new:
             b = stock[gap].pop()
             open_bins[gap] -= 1
         else:
