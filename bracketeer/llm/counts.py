@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketeer.llm.chunks import LONG, chunks, look_up, worker_table
+from bracketeer.llm.chunks import LONG, look_up, worker_table
 from bracketeer.llm.merging import merges
 from bracketeer.llm.texts import map_texts, slices
 
@@ -23,8 +23,9 @@ FREQUENT = 20_000
 def frequent_chunks(docs: DataFrame) -> dict[str, int]:
     """The corpus's most frequent chunks and how often their tasks saw them.
 
+    Nearly all frequent chunks are a blank and a word, so words are counted.
     Each task counts its whole texts and reports its ``REPORTED`` most
-    frequent chunks; a task that meets very many drops the rarest from its
+    frequent ones; a task that meets very many drops the rarest from its
     count. Only speed depends on this table, never a result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,10 +33,10 @@ def frequent_chunks(docs: DataFrame) -> dict[str, int]:
         for batch in batches:
             for rows in slices(batch.column("row")):
                 for text in rows.field("text").to_pylist():
-                    seen.update(chunks(text or ""))
+                    seen.update((text or "").split())
                 if len(seen) > 100 * REPORTED:
                     seen = Counter(dict(seen.most_common(10 * REPORTED)))
-        top = [(c, n) for c, n in seen.most_common(REPORTED) if len(c) <= LONG]
+        top = [(" " + w, n) for w, n in seen.most_common(REPORTED) if len(w) < LONG]
         yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in top], pa.string()),
                                           pa.array([n for _, n in top], pa.int64())], names=["chunk", "n"])
 
