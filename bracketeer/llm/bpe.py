@@ -5,9 +5,9 @@ words with a pair that merging would not leave apart are merged exactly."""
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -32,12 +32,11 @@ class Pairs(Merges):
         self.ids = {self.bytes[i]: i for i in self.names.values()}
         for name, i in self.special.items():
             self.bytes[i] = name.encode()
-        #: Lengths of the entries of three bytes and more by their first three.
-        lengths = defaultdict(set)
-        for b in self.ids:
-            if len(b) > 2:
-                lengths[b[:3]].add(len(b))
-        self.lengths = {b: sorted(n, reverse=True) for b, n in lengths.items()}
+        #: The entries for search from the left, each byte as one character.
+        self.entries = ahocorasick.Automaton()
+        for b, i in self.ids.items():
+            self.entries.add_word(b.decode("latin-1"), i)
+        self.entries.make_automaton()
         self.halves = np.full((2, self.size), -1)
         self.born = np.full(self.size, -1)
         for rank in range(len(self.made) - 1, -1, -1):
@@ -70,16 +69,7 @@ class Pairs(Merges):
 
     def propose(self, word: bytes) -> list[int]:
         """Longest entries from the left; every single byte has an entry."""
-        out, at, end, ids, lengths = [], 0, len(word), self.ids, self.lengths
-        while at < end:
-            for n in lengths.get(word[at:at + 3], ()):
-                if word[at:at + n] in ids and at + n <= end:
-                    break
-            else:
-                n = 2 if word[at:at + 2] in ids and at + 2 <= end else 1
-            out.append(ids[word[at:at + n]])
-            at += n
-        return out
+        return [i for _, i in self.entries.iter_long(word.decode("latin-1"))]
 
     def words_to_ids(self, words: list[str]) -> list[bytes]:
         """Proposals where they stand the check, exact merging elsewhere."""
