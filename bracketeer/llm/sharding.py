@@ -4,15 +4,17 @@ by label propagation under quotas."""
 from __future__ import annotations
 
 from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bracketeer.llm.texts import join_hot, numbered
 from bracketeer.session import checkpointed
 
-#: Rounds after which propagation ends even if documents still want to move.
-ROUNDS = 5
+#: Groups that are placed one by one, at most.
+SINGLY = 10_000
 #: Rows that one task numbers, about, and parts that a large group falls into.
 PART_ROWS = 50_000
 SPLIT = 16
@@ -23,59 +25,130 @@ def by_shard(shard: str, values: list[int]) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), F.col(shard) + 1)
 
 
-def propagate(linked: DataFrame, quota: int, shards: int, parts: int) -> DataFrame:
-    """Move linked documents (doc_id, link, shard) to the shard that holds
-    most of their neighbours, as long as it has room below ``quota``.
+class Group(NamedTuple):
+    """Rows of equal text from place ``start`` on, and how many of the whole
+    group each shard holds at first."""
 
-    Every round is one join of documents with their group's favourite; those
-    who want in are numbered by group, so that groups enter together, and the
-    first ones up to the quota move.
+    link: bytes
+    n: int
+    held: dict[int, int]
+    start: int = 0
+
+
+class Plan:
+    """Places for groups: the free rows of each shard, and for each group the
+    shards it goes to, with the place in the group from which each one counts."""
+
+    def __init__(self, room: list[int]) -> None:
+        self.room = room
+        self.homes: dict[bytes, list[tuple[int, int]]] = {}
+
+    def put(self, group: Group, shard: int) -> Group:
+        """Move what fits to a shard; returns the rest."""
+        n = min(group.n, self.room[shard])
+        self.room[shard] -= n
+        self.homes.setdefault(group.link, []).append((group.start, shard))
+        return group._replace(n=group.n - n, start=group.start + n)
+
+    def fill(self, group: Group) -> Group:
+        """Fill the emptiest shards until one has room for the rest."""
+        while group.n > max(self.room):
+            group = self.put(group, self.room.index(max(self.room)))
+        return group
+
+    def settle(self, groups: list[Group]) -> list[Group]:
+        """Move groups, the largest first, to the shard that holds most of
+        them among those with room for all; returns those that fit in none."""
+        left = []
+        for group in sorted(groups, key=lambda g: (-g.n, g.link)):
+            fits = [s for s, free in enumerate(self.room) if free >= group.n]
+            if fits:
+                self.put(group, max(fits, key=lambda s: (group.held.get(s, 0), self.room[s])))
+            else:
+                left.append(group)
+        return left
+
+
+def propagate(groups: DataFrame, quotas: list[int], parts: int, singly: int) -> tuple[DataFrame, list[list[tuple[int, int]]]]:
+    """Shards of groups (link, n, held), as (link, shard), so that no shard
+    gets more rows than its quota.
+
+    Large groups are placed first, one by one. The others move in rounds: each
+    chooses the shard that holds most of it among those with room for all of
+    it, and those who choose the same one enter until it is full. The last few
+    are again placed one by one. Groups that must be split, fewer than two for
+    each shard, have -1, -2, ... for a shard; the list has their places.
     """
-    for _ in range(ROUNDS):
-        held = linked.groupBy("link", "shard").count()
+    total, shards, plan = sum(quotas), len(quotas), Plan(list(quotas))
+    large = F.col("n") * singly >= total
+    found = [Group(*r) for r in groups.where(large).select("link", "n", "held").collect()]
+    left = plan.settle([plan.fill(g) if g.n > max(quotas) else g for g in sorted(found, key=lambda g: -g.n)])
+    rest, settled = groups.where(~large), []
+    while rest.count() > max(singly, shards):
+        room = F.array(*(F.lit(r).cast("long") for r in plan.room))
+        fits = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.get(room, s) >= F.col("n"))
         # Equally good shards are taken in an order that differs by group.
-        best = F.max_by("shard", F.struct("count", F.xxhash64("link", "shard"))).alias("target")
-        wishes = checkpointed(join_hot(linked, held.groupBy("link").agg(best), ["link"]))
-        flows = wishes.groupBy("shard", "target").count().collect()  # one row per pair of shards
-        room = [quota - sum(r["count"] for r in flows if r["shard"] == r["target"] == s) for s in range(shards)]
-        if not any(room[r["target"]] > 0 for r in flows if r["shard"] != r["target"]):
-            break
-        order = [F.xxhash64("link"), F.xxhash64("doc_id"), F.col("doc_id")]
-        cut = [F.pmod(order[0], F.lit(parts)), F.pmod(order[1], F.lit(SPLIT))]
-        enters = F.col("place") < by_shard("target", room)
-        moved = numbered(wishes.where("shard != target"), ["target"], cut, order, "place").select(
-            "doc_id", "link", F.when(enters, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-        linked = checkpointed(wishes.where("shard = target").select("doc_id", "link", "shard").union(moved))
-    return linked
-
-
-def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+        best = F.array_max(F.transform(fits, lambda s: F.struct(
+            F.coalesce(F.element_at("held", s), F.lit(0)).alias("held"), F.xxhash64("link", s).alias("order"), s.alias("shard"))))
+        wishes = checkpointed(rest.withColumn("shard", best["shard"]))
+        order = F.xxhash64("link")
+        placed = checkpointed(numbered(wishes.where("shard is not null"), ["shard"], [F.pmod(order, F.lit(parts))],
+                                       [order, F.col("link")], "place", "n"))
+        enters = F.col("place") + F.col("n") <= by_shard("shard", plan.room)
+        settled.append(placed.where(enters).select("link", "shard"))
+        for r in placed.where(enters).groupBy("shard").agg(F.sum("n").alias("n")).collect():
+            plan.room[r["shard"]] -= r["n"]
+        rest = placed.where(~enters).select("link", "n", "held").union(wishes.where("shard is null").select("link", "n", "held"))
+    left += plan.settle([Group(*r) for r in rest.select("link", "n", "held").collect()])
+    for group in left:
+        plan.settle([plan.fill(group)])
+    split = [places for places in plan.homes.values() if len(places) > 1]
+    codes = iter(range(-1, -len(split) - 1, -1))
+    shard = [places[0][1] if len(places) == 1 else next(codes) for places in plan.homes.values()]
+    homes = groups.sparkSession.createDataFrame(pa.table({
+        "link": pa.array(map(bytes, plan.homes), pa.binary()), "shard": pa.array(shard, pa.int32())}))
+    for more in settled:
+        homes = homes.union(more)
+    return homes, split
+
+
+def shard_documents(docs: DataFrame, shards: int = 8, singly: int = SINGLY) -> DataFrame:
     """One row per row of ``docs``: doc_id, size (bytes of the text in UTF-8
     and one more), text_crc32, shard (from 0) and slot (place in the shard,
     from 0 without a gap). Row counts of shards differ by at most one.
 
     Equal texts are links; null counts as empty. A group stays together
-    unless it is larger than a shard or lies where one is full.
+    unless it is larger than a shard, or no shard has room for all of it when
+    its turn comes; larger groups come first. ``singly`` bounds how many
+    groups are placed one by one.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = checkpointed(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.unhex(F.sha2(text, 256)).alias("link")))
+        F.unhex(F.sha2(text, 256)).alias("link")).withColumn(
+        "first", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")))
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     parts = total // PART_ROWS + 1
-    shared = rows.groupBy("link").count().where("count > 1").select("link", F.lit(True).alias("shared"))
-    dealt = checkpointed(join_hot(rows, shared, ["link"]).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")))
-    linked = propagate(dealt.where("shared").select(F.struct("doc_id", "size", "text_crc32").alias("doc_id"), "link", "shard"),
-                       quotas[-1], shards, parts)
-    placed = checkpointed(linked.select("doc_id.*", "link", "shard", F.lit(0).alias("single")).union(
-        dealt.where("shared is null").select("doc_id", "size", "text_crc32", "link", "shard", F.lit(1).alias("single"))))
-    # Sizes become exact: what lies beyond a shard's quota, documents without
-    # links first, fills the free places of the others in order.
+    held = F.map_from_entries(F.collect_list(F.struct("first", "count")))
+    groups = checkpointed(rows.groupBy("link", "first").count().groupBy("link").agg(F.sum("count").alias("n"), held.alias("held"))
+                          .where("n > 1"))
+    homes, split = propagate(groups, quotas, parts, singly)
+    dealt = checkpointed(join_hot(rows, homes, ["link"]).select(
+        "doc_id", "size", "text_crc32", "link", F.coalesce("shard", "first").alias("shard"),
+        F.col("shard").isNull().cast("int").alias("single")))
     order = [F.xxhash64("link"), F.xxhash64("doc_id"), F.col("doc_id")]
-    cut = [F.col("single"), F.pmod(order[0], F.lit(parts)), F.pmod(order[1], F.lit(SPLIT))]
-    slotted = numbered(placed, ["shard"], cut, order, "slot")
+    cut = [F.pmod(order[0], F.lit(parts)), F.pmod(order[1], F.lit(SPLIT))]
+    placed = dealt
+    if split:
+        places = F.array(*(F.array(*(F.struct(F.lit(a).cast("long").alias("start"), F.lit(s).alias("shard")) for a, s in p)) for p in split))
+        own = F.filter(F.get(places, -F.col("shard") - 1), lambda p: p["start"] <= F.col("place"))
+        parted = numbered(dealt.where("shard < 0"), ["shard"], cut, order, "place")
+        placed = checkpointed(dealt.where("shard >= 0").union(
+            parted.withColumn("shard", F.array_max(own)["shard"]).select(*dealt.columns)))
+    # Sizes become exact: documents without links that lie beyond a shard's
+    # quota fill the free places of the others in order.
+    slotted = numbered(placed, ["shard"], [F.col("single"), *cut], order, "slot")
     found = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     held = [found.get(s, 0) for s in range(shards)]
     over = [0, *accumulate(max(0, h - q) for h, q in zip(held, quotas))]

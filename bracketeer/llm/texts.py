@@ -70,8 +70,10 @@ def join_hot(rows: DataFrame, groups: DataFrame, keys: list[str], spread: str =
     return salted.join(copies, [*keys, "salt_"], how).drop("salt_")
 
 
-def numbered(rows: DataFrame, group: list[str], parts: list[Column], order: list[Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, group: list[str], parts: list[Column], order: list[Column], name: str,
+             weight: str | None = None) -> DataFrame:
     """Number the rows of each group from 0 without a gap, in no single task.
+    With ``weight``, a row's number is the sum of that column before it.
 
     ``parts`` cut a group into parts of bounded size, whose order comes first;
     rows are numbered inside each part and moved on by the sizes of the parts
@@ -80,11 +82,13 @@ def numbered(rows: DataFrame, group: list[str], parts: list[Column], order: list
     """
     keys = [f"part{i}_" for i in range(len(parts))]
     dealt = rows.withColumns(dict(zip(keys, parts)))
-    sizes = dealt.groupBy(*group, *keys).agg(F.count("*").alias("n_"))
+    sizes = dealt.groupBy(*group, *keys).agg((F.sum(weight) if weight else F.count("*")).alias("n_"))
     before = Window.partitionBy(*group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*group, *keys, F.coalesce(F.sum("n_").over(before), F.lit(0)).alias("start_"))
     inside = Window.partitionBy(*group, *keys).orderBy(*order)
-    return (dealt.withColumn("row_", F.row_number().over(inside) - 1)
+    row = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight) if weight else (
+        F.row_number().over(inside) - 1)
+    return (dealt.withColumn("row_", row)
             .join(starts, [*group, *keys])
             .withColumn(name, (F.col("start_") + F.col("row_")).cast("long"))
             .drop(*keys, "row_", "start_"))

@@ -109,3 +109,18 @@ def test_shards_of_one_large_group(spark):
     found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
     sizes = Counter(r.shard for r in found)
     assert sorted(sizes.values()) == [112, 112, 112, 112, 113, 113, 113, 113]
+
+
+@pytest.mark.parametrize("singly", [sharding.SINGLY, 20])
+def test_shards_keep_groups_whole(spark, singly):
+    """A third of the rows are equal and fill shards; all smaller groups stay
+    whole, placed one by one or in rounds."""
+    texts = ["same"] * 800 + [f"group {i}" for i in range(300) for _ in range(2 + i % 5)] + [f"text {i}" for i in range(400)]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8, singly).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[texts[r.doc_id]].add(r.shard)
+    sizes = Counter(r.shard for r in found)
+    assert len(found) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len(groups.pop("same")) == 3
+    assert [t for t, s in groups.items() if len(s) > 1] == []
