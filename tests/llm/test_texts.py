@@ -82,6 +82,20 @@ def test_personal_data(spark, docs, odd, none):
     assert personal.find_personal(none).count() == 0 and personal.find_personal(odd).count() == odd.count()
 
 
+def test_account_numbers_before_other_words(spark):
+    """The account numbers are examples from public documentation."""
+    numbers = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+               "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = [" Please pay", " BIC WESTGB2L", " 12 days", " A", ", B", " " + numbers[2], "\n7", ""]
+    texts = [n + a for n in numbers for a in after]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal.find_personal(rows).collect():
+        want = [numbers[r.doc_id // len(after)]] + [numbers[2]] * (r.doc_id % len(after) == 5)
+        assert [s.text for s in r.spans if s.kind == "iban"] == want, texts[r.doc_id]
+    for r in personal.redact(rows).collect():
+        assert r.text == "[IBAN]" + after[r.doc_id % len(after)].replace(numbers[2], "[IBAN]")
+
+
 def test_redaction(spark, docs):
     rows = spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string")
     found = {r.doc_id: r.text for r in personal.redact(rows).collect()}
