@@ -9,8 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a span in which its context words count.
+#: Characters before a span, back to the match before it, in which its
+#: context words count. They count for a whole list of matches.
 CONTEXT_CHARS = 40
+#: What stands between two members of a list.
+LISTED = r"(?i)^[\s,;/|&+*\u2022\u2013-]*(?:(?:and|or)[\s,]+)?$"
 #: Score from which a span of a kind that needs more than its pattern counts.
 ACCEPTED = 0.5
 #: Matches of a text that are summed up in one go (see ``sums_before``).
@@ -100,9 +103,18 @@ def sums_before(values: Column) -> Column:
     return F.flatten(moved)
 
 
-def score(kind: Kind, match: Column, before: Column) -> Column:
-    """Score of a match from 0 to 1; 0 if it is not confirmed."""
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(kind.context)
+def in_context(kind: Kind, gaps: Column) -> Column:
+    """For each text before a match, whether a context word stands there or,
+    if the text only joins members of a list, before the list."""
+    near = F.transform(gaps, lambda g: F.when(F.lower(F.right(g, F.lit(CONTEXT_CHARS))).rlike(kind.context), "y")
+                       .when(g.rlike(LISTED), "-").otherwise("n"))
+    # One letter for each text: a "y" goes on through every "-" after it.
+    return F.transform(F.split(F.regexp_replace(F.array_join(near, ""), r"y|(?!^)\G-", "y"), ""), lambda c: c == "y")
+
+
+def score(kind: Kind, match: Column, near: Column) -> Column:
+    """Score of a match from 0 to 1; 0 if it is not confirmed. ``near`` says
+    whether it has a context word."""
     found = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, 0.5).otherwise(0.0))
     return F.when(kind.confirmed(match), found).otherwise(0.0)
 
@@ -119,9 +131,15 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_matches(text: Column, kind: Kind, body: Callable[[Column, Column], Column], otherwise: Column) -> Column:
     """``body`` of the texts before each match of a pattern and after the last
-    one, and of the matches; ``otherwise`` where nothing matches."""
+    one, and of the matches, as text and near (see ``score``); ``otherwise``
+    where nothing matches."""
+    def with_context(gaps: Column, found: Column) -> Column:
+        return F.zip_with(found, F.slice(in_context(kind, gaps), F.lit(1), F.size(found)),
+                          lambda m, near: F.struct(m.alias("text"), near.alias("near")))
+
     return bound(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) > 0, bound(F.split(text, kind.pattern, -1), lambda gaps: body(gaps, found))).otherwise(otherwise))
+        F.size(found) > 0, bound(F.split(text, kind.pattern, -1), lambda gaps: bound(
+            with_context(gaps, found), lambda matches: body(gaps, matches)))).otherwise(otherwise))
 
 
 def spans_of(text: Column, place: int) -> Column:
@@ -129,11 +147,11 @@ def spans_of(text: Column, place: int) -> Column:
     kind = KINDS[place]
 
     def spans(gaps: Column, found: Column) -> Column:
-        sizes = F.zip_with(gaps, found, lambda g, m: F.char_length(g) + F.coalesce(F.char_length(m), F.lit(0)))
-        placed = F.zip_with(gaps, sums_before(sizes), lambda g, s: F.struct(g.alias("gap"), (s + F.char_length(g)).alias("start")))
-        scored = F.zip_with(placed, found, lambda p, m: F.struct(
-            p["start"].alias("start"), F.lit(place).alias("place"), (p["start"] + F.char_length(m)).alias("end"),
-            F.lit(kind.name).alias("kind"), score(kind, m, p["gap"]).alias("score"), m.alias("text")))
+        sizes = F.zip_with(gaps, found, lambda g, m: F.char_length(g) + F.coalesce(F.char_length(m["text"]), F.lit(0)))
+        starts = F.zip_with(gaps, sums_before(sizes), lambda g, s: s + F.char_length(g))
+        scored = F.zip_with(starts, found, lambda start, m: F.struct(
+            start.alias("start"), F.lit(place).alias("place"), (start + F.char_length(m["text"])).alias("end"),
+            F.lit(kind.name).alias("kind"), score(kind, m["text"], m["near"]).alias("score"), m["text"].alias("text")))
         return F.filter(scored, lambda s: s["text"].isNotNull() & accepted(kind, s["score"]))
 
     return with_matches(text, kind, spans, F.lit(None))
@@ -154,7 +172,7 @@ def masked(text: Column, kind: Kind) -> Column:
     """A text with the accepted matches of a kind replaced by its name."""
     def join(gaps: Column, found: Column) -> Column:
         return F.array_join(F.zip_with(gaps, found, lambda g, m: F.concat(g, F.when(m.isNull(), "").when(
-            accepted(kind, score(kind, m, g)), f"[{kind.name.upper()}]").otherwise(m))), "")
+            accepted(kind, score(kind, m["text"], m["near"])), f"[{kind.name.upper()}]").otherwise(m["text"]))), "")
 
     return bound(text, lambda t: with_matches(t, kind, join, t))
 

@@ -96,6 +96,23 @@ def test_account_numbers_before_other_words(spark):
         assert r.text == "[IBAN]" + after[r.doc_id % len(after)].replace(numbers[2], "[IBAN]")
 
 
+def test_lists_of_numbers_after_one_label(spark):
+    """Numbers are made up for the test. A label counts for its whole list,
+    but not for what other words announce."""
+    texts = {
+        "SSN 123-45-6789, 234-56-7891": "SSN [SSN], [SSN]",
+        "Social security numbers:\n- 123-45-6789\n- 234-56-7891\n- 345-67-8912 and 456-78-9123":
+            "Social security numbers:\n- [SSN]\n- [SSN]\n- [SSN] and [SSN]",
+        "ssn 000-45-6789; 234-56-7891, part 345-67-8912, 456-78-9123": "ssn 000-45-6789; [SSN], part 345-67-8912, 456-78-9123",
+        "123-45-6789, 234-56-7891; ssn 345-67-8912": "123-45-6789, 234-56-7891; ssn [SSN]",
+        "ssn" + " 123-45-6789," * 3000: "ssn" + " [SSN]," * 3000,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in personal.redact(rows).orderBy("doc_id").collect()] == list(texts.values())
+    found = [sum(s.kind == "ssn" for s in r.spans) for r in personal.find_personal(rows).orderBy("doc_id").collect()]
+    assert found == [t.count("[SSN]") for t in texts.values()]
+
+
 def test_redaction(spark, docs):
     rows = spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string")
     found = {r.doc_id: r.text for r in personal.redact(rows).collect()}
