@@ -1,11 +1,30 @@
-"""Compare a Spark result with a DuckDB result as multisets of rows."""
+"""Compare a Spark result with a DuckDB result, over views of the same captured
+tables, as multisets of rows."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+from bracketeer.sources.tables import TABLES
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck_for(base_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v, digits):
     if v is None:

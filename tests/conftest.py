@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same
-captured tables, so each query can be checked against plain SQL."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from bracketeer.session import build_session
-from bracketeer.sources.tables import TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -39,13 +33,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(base_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

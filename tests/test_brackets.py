@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bracketeer.operators import brackets as B
 from bracketeer.plans.season import live_season_table
 from bracketeer.sources.tables import read_table
-from conftest import data_root
+from compare import data_root
 
 PER_ROUND = {0: 4, 1: 32, 2: 16, 3: 8, 4: 4, 5: 2, 6: 1}
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bracketeer.plans import live, modeling
-from conftest import data_root
+from compare import data_root
 
 
 @pytest.fixture(scope="module")

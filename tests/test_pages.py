@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bracketeer.sources import pages as P
 from bracketeer.sources.tables import read_table
-from conftest import data_root
+from compare import data_root
 
 # Made-up page for the test; names are invented.
 PAGE = """<html><body>
