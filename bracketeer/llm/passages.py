@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ PLACES = WINDOW - GRAM + 1
 GATHERED = 2_000_000
 #: Bytes of text around equal anchors that are compared in one go.
 COMPARED = 4_000_000
+#: Different stretches around one anchor from which on their windows are dealt
+#: out one by one, so that no task gets all texts around a frequent passage.
+CROWDED = 64
 #: An odd factor for hashes of byte runs, and its inverse modulo 2**64.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
@@ -99,6 +104,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 FOUND = "anchor long, bytes long, doc_id long, start long, windows long, seen boolean"
+#: ``around`` is the number of different stretches at an anchor, 0 for a seen one.
+JUDGED = "anchor long, doc_id long, start long, windows long, around long"
+#: ``window`` is 0 for a stretch with its ``data``; else it is the hash of a
+#: single window, which has no data.
+OPEN = "anchor long, window long, doc_id long, start long, windows long, data binary"
+RUNS = "doc_id long, start long, windows long"
 
 
 def frame(columns: list[np.ndarray], names: str) -> pa.RecordBatch:
@@ -133,7 +144,8 @@ def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From stretches sorted by anchor, bytes and place: ``seen`` ones, and
-    the first of each where an anchor has several different ones (``open``)."""
+    the first of each where an anchor has several different ones (``open``),
+    with their number."""
     rest = [np.empty(0, t) for t in (np.int64,) * 5 + (bool,)]
 
     def judged(columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -144,9 +156,11 @@ def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen[fresh[~new]] = True
         reps = fresh[new]
         group = np.cumsum(changes(anchor[reps])) - 1
-        several = np.bincount(group, minlength=1)[group] > 1
-        keep = np.concatenate([np.flatnonzero(seen), reps[several]])
-        return frame([anchor[keep], doc_id[keep], start[keep], windows[keep], seen[keep]], "anchor, doc_id, start, windows, seen")
+        around = np.bincount(group, minlength=1)[group]
+        several = around > 1
+        done = np.flatnonzero(seen)
+        keep = np.concatenate([done, reps[several]])
+        return frame([anchor[keep], doc_id[keep], start[keep], windows[keep], np.concatenate([0 * done, around[several]])], JUDGED)
 
     for batch in batches:
         if batch.num_rows:
@@ -158,32 +172,52 @@ def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes of the open stretches of each text."""
+    """Bytes of the open stretches of each text, or the hashes of their
+    windows where an anchor is crowded. Of equal windows in the texts at hand
+    the first goes on; the others repeat it and count as -1 windows."""
     for batch in batches:
         for rows in slices(batch.column("row")):
-            out = []
+            out, single = [], []
             for doc_id, text, places in zip(*(rows.field(c).to_pylist() for c in ("doc_id", "text", "places"))):
                 data = (text or "").encode()
-                out += [(p["anchor"], doc_id, p["start"], p["windows"], data[p["start"]:p["start"] + p["windows"] + WINDOW - 1])
-                        for p in places]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, (
-                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["anchor", "doc_id", "start", "windows", "data"])
+                for anchor, start, windows, around in (p.values() for p in places):
+                    part = data[start:start + windows + WINDOW - 1]
+                    if around < CROWDED:
+                        out.append((anchor, 0, doc_id, start, windows, part))
+                    else:
+                        single.append((anchor, doc_id, start, windows, part))
+            if single:
+                anchor, doc_id, start, windows, parts = zip(*single)
+                sizes, windows = np.fromiter(map(len, parts), np.int64, len(parts)), np.array(windows)
+                row, at, inside = window_places(sizes, windows)
+                found = Hashes(np.frombuffer(b"".join(parts), np.uint8)).of(at, at + WINDOW).view(np.int64)
+                columns = [np.array(anchor)[row], found | 1, np.array(doc_id)[row], np.array(start)[row] + inside]
+                order = np.lexsort(columns[::-1])
+                columns = [c[order] for c in columns]
+                first = changes(columns[0], columns[1])
+                out += zip(*(c.tolist() for c in (*columns, np.where(first, 1, -1))), repeat(None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, (
+                *[pa.int64()] * 5, pa.binary()))], names=[n.split()[0] for n in OPEN.split(", ")])
+
+
+def window_places(sizes: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of stretches that stand one after another: its
+    stretch, its place in the joined bytes and its place in the stretch."""
+    row = np.repeat(np.arange(len(sizes)), windows)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return row, (np.cumsum(sizes) - sizes)[row] + inside, inside
 
 
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of open stretches, sorted by anchor and place, that stand in an
-    earlier stretch of their anchor, as runs."""
+    """Runs of windows that stand in an earlier stretch of their anchor, from
+    open stretches and single windows sorted by anchor, window and place."""
     waiting: list[tuple] = []
-    size = 0
+    size, last = 0, None
 
     def judged(rows: list[tuple]) -> pa.RecordBatch:
-        _, doc_id, start, windows, data = zip(*rows)
-        sizes = np.fromiter(map(len, data), np.int64, len(data))
-        begins = np.cumsum(sizes) - sizes
+        _, _, doc_id, start, windows, data = zip(*rows)
         windows = np.array(windows)
-        row = np.repeat(np.arange(len(rows)), windows)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        at = begins[row] + inside
+        row, at, inside = window_places(np.fromiter(map(len, data), np.int64, len(data)), windows)
         _, first, back = np.unique(Hashes(np.frombuffer(b"".join(data), np.uint8)).of(at, at + WINDOW),
                                    return_index=True, return_inverse=True)
         again = np.flatnonzero(first[back] != np.arange(len(at)))
@@ -191,34 +225,53 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.flatnonzero(changes(row[again], again - np.arange(len(again))))
         count = np.diff(np.concatenate([new, [len(again)]]))
         lead = again[new]
-        return frame([np.array(doc_id)[row[lead]], np.array(start)[row[lead]] + inside[lead], count], "doc_id, start, windows")
+        return frame([np.array(doc_id)[row[lead]], np.array(start)[row[lead]] + inside[lead], count], RUNS)
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
+        single = pc.not_equal(batch.column("window"), 0)
+        alone = batch.filter(single)
+        if alone.num_rows:
+            # Equal windows follow each other: all but the first are repeats.
+            anchor, window, doc_id, start, windows = (c.to_numpy(zero_copy_only=False) for c in alone.columns[:5])
+            again = ~changes(anchor, window) | (windows < 0)
+            again[0] |= (anchor[0], window[0]) == last
+            last = (anchor[-1], window[-1])
+            yield frame([doc_id[again], start[again], abs(windows[again])], RUNS)
+        for row in zip(*(c.to_pylist() for c in batch.filter(pc.invert(single)).columns)):
             if size > COMPARED and row[0] != waiting[-1][0]:
                 yield judged(waiting)
                 waiting, size = [], 0
             waiting.append(row)
-            size += len(row[4])
+            size += len(row[5])
     if waiting:
         yield judged(waiting)
 
 
+def named_texts(docs: DataFrame) -> DataFrame:
+    """Rows with a doc_id. Dealt out by it, they serve two joins in one plan,
+    and Spark shuffles them once."""
+    return docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def judged_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches that stand earlier and those still open (see ``by_anchor``)."""
+    found = named_texts(docs).select(F.struct("doc_id", "text").alias("row")).mapInArrow(combined, FOUND)
+    # What is settled already is dealt out evenly.
+    target = F.when(F.col("seen"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
+    return found.repartition(target).sortWithinPartitions("anchor", "bytes", "doc_id", "start").mapInArrow(by_anchor, JUDGED)
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of windows (doc_id, start, windows) whose 100 bytes also start
     earlier: in a text with a smaller doc_id or before them in their own."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    found = texts.select(F.struct("doc_id", "text").alias("row")).mapInArrow(combined, FOUND)
-    # What is settled already is dealt out evenly.
-    target = F.when(F.col("seen"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    judged = checkpointed(found.repartition(target).sortWithinPartitions("anchor", "bytes", "doc_id", "start")
-                          .mapInArrow(by_anchor, "anchor long, doc_id long, start long, windows long, seen boolean"))
-    places = judged.where("not seen").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
-    around = (texts.join(places, "doc_id").select(F.struct("doc_id", "text", "places").alias("row"))
-              .mapInArrow(cut_out, "anchor long, doc_id long, start long, windows long, data binary"))
-    edges = (around.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-             .mapInArrow(compared, "doc_id long, start long, windows long"))
-    return judged.where("seen").select("doc_id", "start", "windows").union(edges)
+    judged = checkpointed(judged_stretches(docs))
+    places = judged.where("around > 0").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "windows", "around")).alias("places"))
+    around = named_texts(docs).repartition("doc_id").join(places, "doc_id").select(F.struct("doc_id", "text", "places").alias("row")).mapInArrow(cut_out, OPEN)
+    target = F.when(F.col("windows") < 0, F.xxhash64("doc_id", "start")).when(F.col("window") != 0, F.xxhash64("anchor", "window")).otherwise(F.col("anchor"))
+    edges = around.repartition(target).sortWithinPartitions("anchor", "window", "doc_id", "start").mapInArrow(compared, RUNS)
+    return judged.where("around = 0").select("doc_id", "start", "windows").union(edges)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -229,7 +282,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts are empty. doc_id is to be unique; rows without one stay whole.
     """
     runs = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    rows = docs.select("doc_id", "text").join(runs.withColumnRenamed("doc_id", "id_"), F.col("doc_id") == F.col("id_"), "left")
+    whole = docs.where("doc_id is null").select(F.lit(None).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = named_texts(docs).repartition("doc_id").join(runs, "doc_id", "left").unionByName(whole, allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,6 +301,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.field("doc_id"), *(pa.array(c) for c in zip(*out))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.select(F.struct("doc_id", "text", "runs").alias("row")).mapInArrow(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

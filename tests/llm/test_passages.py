@@ -42,3 +42,25 @@ def test_edited_copies(spark):
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
     found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.without_repeats(rows).collect()}
     assert found == plain({i: t.encode() for i, t in texts.items()})
+
+
+def test_crowded_anchors(spark):
+    """Many texts share a passage and differ beside it, so that their windows
+    are dealt out one by one."""
+    rng = random.Random(3)
+    line = "".join(rng.choices("abcdefgh ", k=90))
+    texts = {i: "".join(rng.choices("ijk ", k=rng.randint(0, 60))) + line + "".join(rng.choices("xy", k=rng.choice([3, 9, 80])))
+             for i in range(400)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    want = plain({i: t.encode() for i, t in texts.items()})
+    around = [r.around for r in passages.judged_stretches(rows).collect()]
+    assert max(around) >= passages.CROWDED
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.without_repeats(rows).collect()} == want
+    assert sum(n > 0 for n, _, _ in want.values()) > 20
+
+
+def test_texts_are_shuffled_once(docs):
+    """Both joins read one exchange of the texts."""
+    found = passages.without_repeats(docs)
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
