@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from bracketeer.llm.chunks import look_up, worker_table
 from bracketeer.llm.merging import merges
 from bracketeer.llm.texts import map_texts
+from bracketeer.session import checkpointed
 
 #: Pieces that one task packs together, on average. Each group leaves a few
 #: sequences part empty, so larger groups waste less.
@@ -88,20 +89,25 @@ def group_count(docs: DataFrame, length: int = 4096) -> int:
 def pack(parts: DataFrame, groups: int = 1, length: int = 4096) -> DataFrame:
     """Give each piece its sequence_id and offset.
 
-    Pieces are dealt by a hash into ``groups``, each packed by one task;
-    every sequence is filled from offset 0 without gaps. Other columns of
-    ``parts``, such as the ids, stay.
+    Pieces are dealt by a hash of their other columns into ``groups``, each
+    packed by one task; every sequence is filled from offset 0 without gaps.
+    Columns of ``parts`` stay; they all pass through that task.
     """
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = place(rows["length"].tolist(), length)
         return rows.assign(sequence_id=np.array(bins, np.int64) * groups + rows["group_"], offset=offsets)
 
-    dealt = parts.withColumn("group_", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = parts.withColumn("group_", F.pmod(F.xxhash64(*parts.columns), F.lit(groups)))
     schema = StructType([*dealt.schema.fields, *StructType.fromDDL("sequence_id long, offset long").fields])
     return dealt.groupBy("group_").applyInPandas(fill, schema).drop("group_")
 
 
 def packed(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Pieces of all ``docs`` (see ``pieces``) with their place in sequences
-    of ``length`` tokens."""
-    return pack(pieces(docs, vocabulary, length, end_id, with_ids), group_count(docs, length), length)
+    of ``length`` tokens. Ids are stored first: only a key and the length of
+    each piece are packed, and its place is joined to the stored ids."""
+    found, groups = pieces(docs, vocabulary, length, end_id, with_ids), group_count(docs, length)
+    if not with_ids:
+        return pack(found, groups, length)
+    stored = checkpointed(found).withColumn("key_", F.monotonically_increasing_id())
+    return stored.join(pack(stored.select("key_", "length"), groups, length).drop("length"), "key_").drop("key_")
