@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.llm import bpe, counts, exact, language, packing, passages, personal, rules, sharding, simhash
+from bracketeer.llm import bpe, counts, exact, language, mixing, packing, passages, personal, rules, sharding, simhash
 from bracketeer.llm.chunks import vocabulary_path
 from bracketeer.session import table_path
 
@@ -80,3 +80,10 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages that stand earlier."""
     found = passages.without_repeats(documents(spark, base_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document: sources
+    weigh 3, 1, 2 in turn and share 150 % of all words, none over twice."""
+    found = mixing.mixed(documents(spark, base_dir), weights=(3, 1, 2), share=1.5, most=2)
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
