@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.llm import bpe, counts, exact, language, mixing, packing, passages, personal, rules, sharding, simhash
+from bracketeer.llm import bpe, counts, exact, language, mixing, packing, passages, personal, rules, search, sharding, simhash
 from bracketeer.llm.chunks import vocabulary_path
 from bracketeer.session import table_path
 
@@ -87,3 +87,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     weigh 3, 1, 2 in turn and share 150 % of all words, none over twice."""
     found = mixing.mixed(documents(spark, base_dir), weights=(3, 1, 2), share=1.5, most=2)
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search.search(documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")), k=10)
