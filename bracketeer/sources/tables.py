@@ -22,6 +22,7 @@ TABLES = {
     "tourney_games": "lines of captured tournament result pages",
     "start_slots": "start brackets of live divisions",
     "bracket_pages": "captured HTML of live brackets",
+    "season_pages": "captured HTML of archived seasons",
 }
 
 # Alias domains: coach-page spelling to standings spelling, and standings
