@@ -1,28 +1,23 @@
-"""Classifiers for "does the underdog win": cross-validated searches over
-``pyspark.ml`` estimators, k-nearest-neighbour votes, threshold sweeps and
-classification reports.
+"""Classifiers for "does the underdog win": cross-validated searches,
+k-nearest-neighbour votes, threshold sweeps and classification reports.
 
 Training data are standardised, complete training games with a ``fold``
-column. A search fits every candidate on every fold split; fits run in
-parallel threads (each fit is its own set of Spark jobs), and each is scored
-on its held-out fold. Forests share trees (see ``forests``).
+column. Every candidate is scored on each fold by a model of the others:
+linear models are fitted together (see ``linear``), naive Bayes follows from
+statistics per fold (``bayes``), and forests share trees (``forests``).
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketeer.functions.numbers import round_half_even
-from bracketeer.operators import forests
+from bracketeer.operators import bayes, forests, linear
 from bracketeer.operators.features import FOLDS, GAME_KEY, LABEL, MODEL_FEATURES
 
 # Candidate settings of the five model families.
@@ -34,14 +29,6 @@ FOREST_SPLIT = [2 ** i for i in range(1, 10)]
 FOREST_LEAF = [2 ** i for i in range(1, 10)]
 FOREST_DRAWS = 100
 SEED = 42
-LOGREG_MAX_ITER = 500
-SVM_MAX_ITER = 1000
-# Stopping tolerance of the iterative fits (the usual default of the
-# array-library estimators these searches mirror).
-FIT_TOL = 1e-4
-
-METRIC_COLUMNS = "family string, candidate int, params string, fold int, accuracy double, auc double"
-
 
 def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Feature vector and numeric label columns for ``pyspark.ml``."""
@@ -57,89 +44,39 @@ def forest_candidates(draws: int = FOREST_DRAWS, seed: int = SEED) -> list[dict]
     return [dict(zip(["trees", "impurity", "min_split", "min_leaf"], grid[i])) for i in picks]
 
 
-def family_candidates(family: str, n_train: int) -> list[tuple[dict, object]]:
-    """(settings, estimator) for every candidate of a family, for a fit on
-    ``n_train`` rows.
-
-    Regularisation strength C becomes Spark's regParam = 1 / (C * n) (the
-    penalty of the summed loss over n rows); features are standardised
-    already, so Spark's own standardisation is off. Naive Bayes with given
-    priors reads them as the row weights of ``with_prior_weights``.
-    """
-    n = max(n_train, 1)
-    if family == "logistic_regression":
-        return [({"C": c}, LogisticRegression(regParam=1.0 / (c * n), maxIter=LOGREG_MAX_ITER, tol=FIT_TOL,
-                                              standardization=False)) for c in C_GRID]
-    if family == "linear_svm":
-        return [({"C": c}, LinearSVC(regParam=1.0 / (c * n), maxIter=SVM_MAX_ITER, tol=FIT_TOL,
-                                     standardization=False)) for c in C_GRID]
+def family_settings(family: str) -> list[dict]:
+    """Settings of every candidate of a family, in order."""
+    if family == "knn":
+        return [{"k": k} for k in KNN_KS]
     if family == "naive_bayes":
-        return [({"priors": "fitted"}, NaiveBayes(modelType="gaussian")),
-                ({"priors": "given"}, NaiveBayes(modelType="gaussian", weightCol="prior_weight"))]
-    if family == "random_forest":
-        return [(p, forests.estimator(p["trees"], p["impurity"], p["min_leaf"], SEED)) for p in forest_candidates()]
-    raise ValueError(family)
-
+        return [{"priors": "fitted"}, {"priors": "given"}]
+    return forest_candidates() if family == "random_forest" else [{"C": c} for c in C_GRID]
 
-def with_prior_weights(train: DataFrame, priors: dict[float, float]) -> DataFrame:
-    """Row weights that give each class its prior: the prior divided by the
-    class's share of these rows. Within a class all weights are equal, so
-    means and variances stay as they are."""
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    total = sum(counts.values())
-    weight = F.lit(1.0)
-    for label, n in counts.items():
-        weight = F.when(F.col("label") == label, priors.get(label, 0.0) * total / n).otherwise(weight)
-    return train.withColumn("prior_weight", weight)
 
-
-def _score_column(df: DataFrame) -> DataFrame:
-    """Score for AUC: probability of class 1 where the model has one, else
-    the raw margin of class 1."""
-    if "probability" in df.columns:
-        return df.withColumn("score", vector_to_array("probability")[1])
-    return df.withColumn("score", vector_to_array("rawPrediction")[1])
-
-
-def fold_metrics(preds: DataFrame) -> tuple[float, float]:
-    """Accuracy and area under the ROC curve of one set of predictions."""
-    scored = _score_column(preds).select("label", "prediction", "score").cache()
-    acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC",
-                                        numBins=0).evaluate(scored)
-    scored.unpersist()
-    return float(acc), float(auc)
+def fold_metrics(scored: DataFrame) -> DataFrame:
+    """Rows, accuracy and area under the ROC curve of each candidate on each
+    fold; null where there are no scores, or the fold has one class."""
+    keys = ["candidate", "fold"]
+    right = (F.col("label") == F.col("prediction")).cast("double")
+    found = scored.groupBy(*keys).agg(F.count("*").alias("games"), F.avg(right).alias("accuracy"))
+    return found.join(auc_by_group(scored.where("score is not null"), keys), keys, "left")
 
 
 def cross_validate(spark: SparkSession, data: DataFrame, family: str, priors: dict[float, float] | None = None,
-                   folds: int = FOLDS, parallelism: int = 16) -> DataFrame:
-    """Accuracy and AUC of every candidate on every held-out fold.
-
-    Each optimiser step of a fit is one short Spark job, so a single fit
-    rarely fills the cluster; ``parallelism`` fits are submitted at once
-    and the scheduler interleaves their jobs. Forests share their fits."""
+                   folds: int = FOLDS) -> DataFrame:
+    """Games, accuracy and AUC of every candidate of a family on every
+    held-out fold. ``priors`` are the given class shares of naive Bayes."""
+    settings = family_settings(family)
+    rows = data.withColumn("part", F.col("fold"))
     if family == "random_forest":
-        settings = forest_candidates()
         scored = forests.cross_validated(spark, data, settings, folds, SEED)
-        keys = ["candidate", "fold"]
-        accuracy = scored.groupBy(*keys).agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
-        names = spark.createDataFrame([(i, repr(p)) for i, p in enumerate(settings)], "candidate int, params string")
-        return (accuracy.join(auc_by_group(scored, keys), keys).join(names, "candidate")
-                .select(F.lit(family).alias("family"), "candidate", "params", "fold", "accuracy", "auc"))
-    data = data.cache()
-    trains = [with_prior_weights(data.filter(F.col("fold") != f), priors or {}) for f in range(folds)]
-    jobs = [(f, number, *candidate) for f, train in enumerate(trains)
-            for number, candidate in enumerate(family_candidates(family, train.count()))]
-
-    def run(job):
-        f, number, params, est = job
-        acc, auc = fold_metrics(est.fit(trains[f]).transform(data.filter(F.col("fold") == f)))
-        return (family, number, repr(params), f, acc, auc)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, jobs))
-    data.unpersist()
-    return spark.createDataFrame(rows, METRIC_COLUMNS)
+    elif family == "naive_bayes":
+        scored = bayes.cross_validated(rows, MODEL_FEATURES, priors or {}, folds)
+    else:
+        scored = linear.cross_validated(rows, MODEL_FEATURES, family, C_GRID, folds)
+    names = spark.createDataFrame([(i, repr(p)) for i, p in enumerate(settings)], "candidate int, params string")
+    return (fold_metrics(scored).join(F.broadcast(names), "candidate")
+            .select(F.lit(family).alias("family"), "candidate", "params", "fold", "games", "accuracy", "auc"))
 
 
 def summarize_candidates(metrics: DataFrame) -> DataFrame:
@@ -272,17 +209,24 @@ def knn_votes(queries: DataFrame, labelled: DataFrame, max_k: int = 100, feature
                         (F.col("ones") / F.col("k")).alias("share"))
 
 
+#: Ranges of scores that are counted apart before their sums are added up.
+SCORE_RANGES = 1024
+
+
 def auc_by_group(scored: DataFrame, group: list[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Exact area under the ROC curve per group (ties count one half):
-    counts per (group, score level), then a running count of negatives
-    below each level. Works well where scores take few levels."""
+    """Exact area under the ROC curve per group (ties count one half; null if
+    a class is missing): counts per score level, then a running count of
+    negatives below each level. Levels are summed within ranges of scores,
+    and only the totals of the ranges meet for a whole group."""
     levels = (scored.groupBy(*group, score)
-              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
-    below = Window.partitionBy(*group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return (levels.groupBy(*group)
-            .agg((F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))) /
-                  (F.sum("pos") * F.sum("neg"))).alias("auc")))
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+              .withColumn("range_", F.floor(SCORE_RANGES / (1 + F.exp(-F.col(score))))))
+    within = Window.partitionBy(*group, "range_").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (levels.withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0))).groupBy(*group, "range_")
+              .agg(F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    lower = Window.partitionBy(*group).orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0))).groupBy(*group)
+            .agg(F.try_divide(F.sum(F.col("won") + F.col("pos") * F.col("below")), F.sum("pos") * F.sum("neg")).alias("auc")))
 
 
 def threshold_sweep(scored: DataFrame, thresholds: list[float]) -> DataFrame:

@@ -174,3 +174,24 @@ def season_entity_table(lines: DataFrame, adv: DataFrame, polls: DataFrame, coac
     joined = (base.join(a, ["division_id", "name"]).join(p, ["division_id", "name"])
               .join(c, ["division_id", "name"]))
     return to_game_names(joined, alias_rows, name_col="name", out_col="entity")
+
+
+# Every season figure of an entrant that models can use: as listed, per game,
+# and from the other pages.
+LISTED_FIGURES = ["g", "wl_pct", "sos"]
+RATE_FIGURES = ["fg", "fg3", "ft", "orb", "trb", "ast", "stl", "blk", "tov", "pf"]
+ALL_FIGURES = [*LISTED_FIGURES, "pts_diff", *(f"{c}_pg" for c in RATE_FIGURES), *ADVANCED_COLUMNS, "top_25", *COACH_COUNTS]
+
+
+def all_figures(lines: DataFrame, adv: DataFrame, polls: DataFrame, coaches: DataFrame, alias_rows: DataFrame) -> DataFrame:
+    """Per division and entrant, joined like ``season_entity_table``: every
+    season figure as a number (``ALL_FIGURES``), and ``wl_pct``."""
+    rates = per_game_rates(entrants(standings_lines(lines)))
+    base = rates.select("division_id", "season", F.col("entity").alias("name"), *LISTED_FIGURES,
+                        (F.col("tm_pts_pg") - F.col("opp_pts_pg")).alias("pts_diff"), *(f"{c}_pg" for c in RATE_FIGURES))
+    a = clean_advanced(adv).select("division_id", F.col("entity").alias("name"), *ADVANCED_COLUMNS)
+    p = poll_flags(polls).select("division_id", F.col("school").alias("name"), "top_25")
+    c = coach_records(coaches, alias_rows.filter(F.col("domain") == "coach_to_season")).select(
+        "division_id", F.col("school").alias("name"), *COACH_COUNTS)
+    joined = base.join(a, ["division_id", "name"]).join(p, ["division_id", "name"]).join(c, ["division_id", "name"])
+    return to_game_names(joined, alias_rows, name_col="name", out_col="name")

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +92,10 @@ def _model_predictor(spark: SparkSession, base_dir: str, keep_features: bool = F
     stats = fitted_statistics(spark, base_dir)
     model = chosen_model(spark, base_dir)
     scaled = SCALED_FEATURES
-    assembler = VectorAssembler(inputCols=scaled, outputCol="features")
 
     def predict(games: DataFrame) -> DataFrame:
         std = X.standardize(games, stats, suffix="_z").fillna(0.0, subset=scaled)
-        scored = model.transform(assembler.transform(std))
-        out = scored.withColumn("underdog_upset", F.col("prediction").cast("int")).drop(
-            "features", "rawPrediction", "probability", "prediction")
+        out = model(std, scaled).withColumn("underdog_upset", F.col("prediction").cast("int")).drop("score", "prediction")
         return out if keep_features else out.drop(*scaled)
     return predict
 
@@ -107,7 +103,7 @@ def _model_predictor(spark: SparkSession, base_dir: str, keep_features: bool = F
 def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forecast of every live bracket with the chosen model."""
     slots = _slots(spark, base_dir)
-    return B.forecast(slots, _entrants(spark, base_dir), _model_predictor(spark, base_dir), cut=checkpointed)
+    return B.forecast(slots, checkpointed(_entrants(spark, base_dir)), _model_predictor(spark, base_dir), cut=checkpointed)
 
 
 def bracket_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +118,7 @@ def live_round_features(spark: SparkSession, base_dir: str) -> DataFrame:
     the game the forecast plays there, as the model scored it (training
     statistics; a figure an entrant lacks counts as the training mean)."""
     slots = _slots(spark, base_dir)
-    fc = B.forecast(slots, _entrants(spark, base_dir), _model_predictor(spark, base_dir, keep_features=True),
+    fc = B.forecast(slots, checkpointed(_entrants(spark, base_dir)), _model_predictor(spark, base_dir, keep_features=True),
                     cut=checkpointed, extra=tuple(SCALED_FEATURES))
     return fc.select("bracket_id", "round", "slot", "team_f", "team_u",
                      *[F.col(z).alias(f) for z, f in zip(SCALED_FEATURES, X.MODEL_FEATURES)])

@@ -9,28 +9,29 @@ queries reuse the fits instead of repeating them.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (LinearSVCModel, LogisticRegressionModel, NaiveBayesModel,
-                                       RandomForestClassificationModel)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Callable
+from typing import NamedTuple
+from uuid import uuid4
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketeer.functions.numbers import round_half_even
 from bracketeer.operators import features as X
-from bracketeer.operators import forests
+from bracketeer.operators import bayes, forests, linear
 from bracketeer.operators import models as ML
 from bracketeer.plans.features import FEATURES_SQL_CTE, relative_games, standardized_games
 from bracketeer.plans.labelled import LABELLED_INPUTS
-from bracketeer.session import checkpointed, table_path
-from bracketeer.sources.store import input_fingerprint, materialize_if_absent, stored_model
+from bracketeer.session import checkpointed, shared_dir, table_path
+from bracketeer.sources.store import input_fingerprint, materialize_if_absent
 
 FAMILIES = ["knn", "naive_bayes", "logistic_regression", "linear_svm", "random_forest"]
 # Probability thresholds of the sweep.
 THRESHOLDS = [i / 20 for i in range(1, 20)]
 # Family of the model that reports and forecasts use.
 CHOSEN_FAMILY = "logistic_regression"
-LOADERS = {"naive_bayes": NaiveBayesModel, "logistic_regression": LogisticRegressionModel, "linear_svm": LinearSVCModel,
-           "random_forest": RandomForestClassificationModel}
 # Training rows that one task of a fit reads at least: optimiser steps are
 # short jobs, and more tasks than needed would only add to their start-up.
 ROWS_PER_TASK = 20_000
@@ -64,17 +65,16 @@ def _fingerprint(spark: SparkSession, base_dir: str, salt: str) -> str:
 def _knn_metrics(spark: SparkSession, data: DataFrame) -> DataFrame:
     """Fold metrics of k = 1..100 from one neighbour search per fold."""
     data = checkpointed(data.select(*X.GAME_KEY, *X.MODEL_FEATURES, X.LABEL, "fold"))
-    out = None
+    scored = None
     for f in range(X.FOLDS):
         votes = ML.knn_votes(data.filter(F.col("fold") == f), data.filter(F.col("fold") != f), cut=checkpointed)
-        scored = votes.join(data.select(*X.GAME_KEY, F.col(X.LABEL).alias("label")), X.GAME_KEY)
-        acc = scored.groupBy("k").agg(F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy"))
-        auc = ML.auc_by_group(scored.withColumnRenamed("share", "score"), ["k"])
-        m = acc.join(auc, "k").select(F.lit("knn").alias("family"), (F.col("k") - 1).cast("int").alias("candidate"),
-                                      F.concat(F.lit("{'k': "), F.col("k").cast("string"), F.lit("}")).alias("params"),
-                                      F.lit(f).alias("fold"), "accuracy", "auc")
-        out = m if out is None else out.unionByName(m)
-    return out
+        scored = votes if scored is None else scored.union(votes)
+    labels = data.select(*X.GAME_KEY, F.col(X.LABEL).alias("label"), "fold")
+    scored = scored.join(labels, X.GAME_KEY).select((F.col("k") - 1).alias("candidate"), "fold", "label",
+                                                    F.col("pred").alias("prediction"), F.col("share").alias("score"))
+    return ML.fold_metrics(scored).select(
+        F.lit("knn").alias("family"), "candidate", F.format_string("{'k': %d}", F.col("candidate") + 1).alias("params"),
+        "fold", "games", "accuracy", "auc")
 
 
 def family_metrics(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
@@ -141,30 +141,108 @@ def knn_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ML.knn_votes(test, train, cut=checkpointed).select(*X.GAME_KEY, "k", "pred")
 
 
-def refitted(spark: SparkSession, base_dir: str, family: str):
+class Refitted(NamedTuple):
+    """A family's best candidate, fitted on all complete training games: its
+    stored settings, and a function that adds ``score`` and ``prediction`` to
+    games with the named features (standardised)."""
+
+    settings: Row
+    predict: Callable[[DataFrame, list[str]], DataFrame]
+
+
+def _fitted_parameters(spark: SparkSession, train: DataFrame, family: str, candidate: int, priors: dict[float, float]) -> object:
+    """What a refitted model needs to predict: numbers, or the folder of what
+    grows with the games (trees, neighbours)."""
+    settings = ML.family_settings(family)[candidate]
+    if family in ("logistic_regression", "linear_svm"):
+        return linear.fit(train, X.MODEL_FEATURES, family, [linear.Model(settings["C"])])[0].tolist()
+    if family == "naive_bayes":
+        model = bayes.fit(bayes.moments(train, X.MODEL_FEATURES))
+        prior = model.prior() if settings["priors"] == "fitted" else bayes.given_prior(priors)
+        return [prior, [[c.n, c.mean.tolist(), c.variance.tolist()] for c in model.classes]]
+    folder = f"{shared_dir(spark)}/models/{family}-{uuid4().hex}"
+    if family == "random_forest":
+        forests.fit_and_save(train, [settings], folder, ML.SEED)
+    else:
+        train.select(*X.GAME_KEY, *X.MODEL_FEATURES, X.LABEL).write.parquet(folder)
+    return folder
+
+
+def _predictor(spark: SparkSession, family: str, candidate: int, parameters: object) -> Callable[[DataFrame, list[str]], DataFrame]:
+    settings = ML.family_settings(family)[candidate]
+
+    def by_formula(games: DataFrame, features: list[str]) -> DataFrame:
+        if family == "naive_bayes":
+            model = bayes.Bayes(tuple(bayes.Moments(n, *map(np.array, more)) for n, *more in parameters[1]))
+            score = model.evidence(features) + parameters[0]
+        else:
+            score = linear.score(parameters, features)
+        out = games.withColumn("score", score).withColumn("prediction", (F.col("score") > 0).cast("double"))
+        return out if family == "linear_svm" else out.withColumn("score", 1 / (1 + F.exp(-F.col("score"))))
+
+    def by_neighbours(games: DataFrame, features: list[str]) -> DataFrame:
+        named = games.select(*X.GAME_KEY, *(F.col(f).alias(m) for f, m in zip(features, X.MODEL_FEATURES)))
+        votes = ML.knn_votes(named, spark.read.parquet(parameters), settings["k"], cut=checkpointed).where(F.col("k") == settings["k"])
+        return games.join(votes.select(*X.GAME_KEY, F.col("share").alias("score"), F.col("pred").cast("double").alias("prediction")), X.GAME_KEY)
+
+    def by_trees(games: DataFrame, features: list[str]) -> DataFrame:
+        return forests.scored_candidates(spark, ML.assemble(games, features), parameters, [(candidate, settings)], 0)
+
+    return {"knn": by_neighbours, "random_forest": by_trees}.get(family, by_formula)
+
+
+def refitted(spark: SparkSession, base_dir: str, family: str) -> Refitted:
     """The best candidate of a family by AUC, fitted again on all complete
-    training games: the model and a row with its settings. Both are stored,
-    so reports and forecasts load what the first of them has built."""
-    def build():
+    training games. It is stored with its settings, so reports and forecasts
+    load what the first of them has built."""
+    def build() -> DataFrame:
         per = ML.summarize_candidates(family_metrics(spark, base_dir, family))
-        best = ML.best_candidates(per).select("family", "candidate", "params", F.col("mean_auc").alias("cv_auc"))
-        data = ML.with_prior_weights(_fitting_rows(ML.assemble(_complete(spark, base_dir, "train"))), class_priors(spark, base_dir))
-        _, estimator = ML.family_candidates(family, data.count())[best.first()["candidate"]]
-        return estimator.fit(data), best
+        best = ML.best_candidates(per).first()
+        train = _fitting_rows(ML.assemble(_complete(spark, base_dir, "train"))).withColumn("part", F.lit(0))
+        found = _fitted_parameters(spark, train, family, best["candidate"], class_priors(spark, base_dir))
+        row = (family, per.count(), best["candidate"], best["params"], best["mean_auc"], train.count(), json.dumps(found))
+        return spark.createDataFrame([row], "family string, candidates int, candidate int, best_settings string, cv_auc double, "
+                                            "train_games long, parameters string")
 
-    return stored_model(spark, family, _fingerprint(spark, base_dir, f"refit {family}"), build, LOADERS[family].load)
+    row = materialize_if_absent(spark, f"refitted_{family}", _fingerprint(spark, base_dir, f"refit {family}"), build).first()
+    return Refitted(row, _predictor(spark, family, row["candidate"], json.loads(row["parameters"])))
 
 
-def chosen_model(spark: SparkSession, base_dir: str):
+def refitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best candidate of every family, refitted on all training games and
+    stored, with its accuracy and AUC on the test games."""
+    test = checkpointed(_labelled_test(spark, base_dir))
+    out = None
+    for family in FAMILIES:
+        model = refitted(spark, base_dir, family)
+        scored = model.predict(test, X.MODEL_FEATURES).select(F.lit(0).alias("candidate"), F.lit(0).alias("fold"), "label", "prediction", "score")
+        total = scored.agg(F.count("*").alias("test_games"))  # a row without test games, too
+        row = total.join(ML.fold_metrics(scored), F.lit(True), "left").select(
+            *(F.lit(model.settings[c]).alias(c) for c in ("family", "candidates", "best_settings", "cv_auc", "train_games")),
+            "test_games", F.col("accuracy").alias("test_accuracy"), F.col("auc").alias("test_auc"))
+        out = row if out is None else out.union(row)
+    return out
+
+
+def naive_bayes_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and AUC of Gaussian naive Bayes on every fold, with the class
+    shares of the fitted games and with those of all labelled games."""
+    kinds = F.array(*(F.lit(s["priors"]) for s in ML.family_settings("naive_bayes")))
+    return family_metrics(spark, base_dir, "naive_bayes").select(F.get(kinds, F.col("candidate")).alias("priors"), "fold", "games", "accuracy", "auc")
+
+
+def chosen_model(spark: SparkSession, base_dir: str) -> Callable[[DataFrame, list[str]], DataFrame]:
     """The model of test reports and live brackets: the best logistic
     regression of the search."""
-    return refitted(spark, base_dir, CHOSEN_FAMILY)[0]
+    return refitted(spark, base_dir, CHOSEN_FAMILY).predict
+
+
+def _labelled_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _complete(spark, base_dir, "test").withColumn("label", F.col(X.LABEL).cast("double"))
 
 
 def _test_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = chosen_model(spark, base_dir)
-    test = ML.assemble(_complete(spark, base_dir, "test"))
-    return model.transform(test).withColumn("score", vector_to_array("probability")[1])
+    return chosen_model(spark, base_dir)(_labelled_test(spark, base_dir), X.MODEL_FEATURES)
 
 
 def test_set_predictions(spark: SparkSession, base_dir: str) -> DataFrame:

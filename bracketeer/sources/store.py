@@ -54,14 +54,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     return h.hexdigest()[:20]
 
 
-def _complete_attempt(spark: SparkSession, root: str, last: str = "") -> str | None:
-    """The first attempt below ``root`` whose part ``last`` was finished."""
+def _complete_attempt(spark: SparkSession, root: str) -> str | None:
+    """The first finished attempt below ``root``."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return None
     for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
         attempt = st.getPath().toString()
-        marker, _ = _fs(spark, f"{attempt}{last}/_SUCCESS")
+        marker, _ = _fs(spark, f"{attempt}/_SUCCESS")
         if fs.exists(marker):
             return attempt
     return None
@@ -81,23 +81,3 @@ def materialize_if_absent(spark: SparkSession, name: str, fingerprint: str, buil
             writer = writer.partitionBy(*partition_by)
         writer.parquet(found)
     return spark.read.parquet(found)
-
-
-def stored_model(spark: SparkSession, name: str, fingerprint: str, build: Callable[[], tuple[object, DataFrame]], load: Callable[[str], object]):
-    """A fitted model and the table of its settings: loaded when there is a
-    complete copy for ``fingerprint``, else built and saved. The settings are
-    written last and so mark a complete copy."""
-    root = f"{shared_dir(spark)}/models/{name}/{fingerprint}"
-    found = _complete_attempt(spark, root, "/settings")
-    if found is None:
-        found = f"{root}/attempt-{uuid.uuid4().hex}"
-        model, settings = build()
-        model.save(f"{found}/model")
-        settings.write.parquet(f"{found}/settings")
-    return load(f"{found}/model"), spark.read.parquet(f"{found}/settings")
-
-
-def read_stored(spark: SparkSession, name: str, fingerprint: str) -> DataFrame | None:
-    """The stored result ``name`` for ``fingerprint``, or None."""
-    found = _complete_attempt(spark, f"{shared_dir(spark)}/tables/{name}/{fingerprint}")
-    return spark.read.parquet(found) if found else None

@@ -24,7 +24,7 @@ def test_scores_equal_a_fitted_forest(spark, games, tmp_path):
     train, valid = games.where("fold != 0"), games.where("fold = 0")
     fitted = forests.estimator(12, "gini", 3, 5).fit(train)
     fitted.save(f"{tmp_path}/forest")
-    found = forests.scored_candidates(spark, valid, f"{tmp_path}/forest", [(0, {"trees": 12, "min_split": 2})], 0).toPandas()
+    found = forests.scored_candidates(spark, valid, f"{tmp_path}/forest", [(0, {"trees": 12, "min_split": 2, "min_leaf": 3})], 0).toPandas()
     want = [r.probability[1] for r in fitted.transform(valid).select("probability").collect()]
     assert np.allclose(found.score, want)
 
@@ -38,6 +38,8 @@ def test_small_nodes_count_as_leaves():
     assert forests.tree_shares(nodes, rows, 2)[:, 0].tolist() == [0.0, 0.6, 0.9]
     assert forests.tree_shares(nodes, rows, 7)[:, 0].tolist() == [0.4, 0.4, 0.9]
     assert forests.tree_shares(nodes, rows, 11)[:, 0].tolist() == [0.5, 0.5, 0.5]
+    assert forests.tree_shares(nodes, rows, 2, 3)[:, 0].tolist() == [0.4, 0.4, 0.9]
+    assert forests.tree_shares(nodes, rows, 2, 5)[:, 0].tolist() == [0.5, 0.5, 0.5]
 
 
 def test_search_scores_every_candidate_on_every_row(spark, games, monkeypatch):
@@ -47,17 +49,3 @@ def test_search_scores_every_candidate_on_every_row(spark, games, monkeypatch):
     metrics = models.cross_validate(spark, games, "random_forest").toPandas()
     assert len(metrics) == 12 and metrics.accuracy.between(0.5, 1).all() and metrics.auc.between(0.55, 1).all()
     assert set(metrics.params) == set(map(repr, settings))
-
-
-def test_naive_bayes_priors_and_fold_sizes(spark, games):
-    few = games.where(f"{LABEL} = 0 or {MODEL_FEATURES[2]} > 0")
-    priors = {0.0: 0.3, 1.0: 0.7}
-    weighted = models.with_prior_weights(few, priors)
-    total = weighted.count()
-    for r in weighted.groupBy("label").sum("prior_weight").collect():
-        assert abs(r[1] / total - priors[r.label]) < 1e-9
-    fitted, given = (est.fit(weighted) for _, est in models.family_candidates("naive_bayes", total))
-    assert np.allclose(np.exp(given.pi.toArray()), [0.3, 0.7], atol=0.01)
-    assert not np.allclose(fitted.pi.toArray(), given.pi.toArray(), atol=0.05)
-    assert np.allclose(fitted.theta.toArray(), given.theta.toArray())
-    assert models.family_candidates("logistic_regression", 300)[5][1].getRegParam() == 1 / 300

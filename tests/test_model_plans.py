@@ -56,14 +56,23 @@ def test_bracket_profile_counts(spark, base):
     assert ((games.winner == games.team_u) == (games.upsets == 1)).all()
 
 
-def test_refitted_model_has_the_best_settings(spark, base):
-    """The stored model is loaded, not fitted again, and is the best one."""
-    best = next(r for r in modeling.logistic_regression_cv(spark, base).collect() if r.best)
-    model, settings = modeling.refitted(spark, base, "logistic_regression")
-    assert settings.first().params == best.params
-    games = modeling.training_frame(spark, base).count()
-    assert abs(model.getRegParam() - 1 / (eval(best.params)["C"] * games)) < 1e-12
-    assert modeling.refitted(spark, base, "logistic_regression")[0].uid == model.uid
+def test_refitted_models(spark, base):
+    """Every family's best candidate is refitted once, stored and scored."""
+    search = {r.family: r for r in modeling.classifier_search_cv(spark, base).where("best").collect()}
+    rows = {r.family: r for r in modeling.refitted_models(spark, base).collect()}
+    assert {f: r.candidates for f, r in rows.items()} == {
+        "knn": 100, "naive_bayes": 2, "logistic_regression": 11, "linear_svm": 11, "random_forest": 100}
+    for family, r in rows.items():
+        assert (r.best_settings, r.cv_auc) == (search[family].params, search[family].mean_auc)
+        assert abs(r.test_accuracy * r.test_games - round(r.test_accuracy * r.test_games)) < 1e-9 and 0 <= r.test_auc <= 1
+    again = modeling.refitted(spark, base, "naive_bayes").settings
+    assert again == modeling.refitted(spark, base, "naive_bayes").settings
+
+
+def test_naive_bayes_folds(spark, base):
+    rows = modeling.naive_bayes_cv(spark, base).toPandas()
+    assert len(rows) == 8 and (rows.groupby("fold").auc.nunique() == 1).all()
+    assert rows.games.sum() == 2 * modeling.training_frame(spark, base).count()
 
 
 def test_test_set_predictions(spark, base):
