@@ -4,30 +4,29 @@ all ways to cut a word into pieces of a fixed public vocabulary."""
 from __future__ import annotations
 
 import base64
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bracketeer.llm.chunks import worker_table
 from bracketeer.llm.texts import map_texts, slices
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Labelled documents of each language that a model is fitted on, about; the
 #: choice goes by a hash of doc_id. With fewer, all are used.
 FITTED = 5_000
-#: Letters of a word that are scored together; longer words are cut.
-WORD_LETTERS = 24
 #: Count that every piece has in every language before learning.
 PRIOR = 0.1
-#: Words that are scored in one go.
-WORDS_AT_ONCE = 10_000
+#: Letters of words, filled up to the longest, that are scored in one go.
+LETTERS_AT_ONCE = 250_000
+#: Letters after which sums are brought back to a size near 1.
+RESCALED = 16
 #: Words that a worker keeps scores of.
 KEPT = 500_000
 UNKNOWN = "und"
@@ -35,44 +34,51 @@ UNKNOWN = "und"
 
 class Pieces:
     """Pieces of a rank file that are lower-case letters, with or without a
-    blank before them, numbered in the order of their packed letters.
+    blank before them, as a tree of letters.
 
-    Each letter of the vocabulary has a small number, so that a piece packs
-    into one integer and all substrings of many words are looked up at once.
-    Pieces too long for that are left out.
+    A branch is a node and a letter packed into one integer; sorted, they let
+    all places of many words step down the tree at once.
     """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             found = {base64.b64decode(line.split()[0]).decode(errors="ignore") for line in file if line.strip()}
-        found = {p for p in found if LETTERS.fullmatch(p.removeprefix(" ")) and p == p.lower()}
+        found = sorted(p for p in found if LETTERS.fullmatch(p.removeprefix(" ")) and p == p.lower())
         letters = sorted(set().union(*found, " "))
         self.numbers = np.zeros(0x110000, np.int64)  # 0: a letter that the vocabulary lacks
         self.numbers[list(map(ord, letters))] = np.arange(1, len(letters) + 1)
-        self.bits = len(letters).bit_length()
-        self.longest = 63 // self.bits
-        codes = [0] * len(found)
-        for i, piece in enumerate(found):
-            for letter in piece:
-                codes[i] = codes[i] << self.bits | int(self.numbers[ord(letter)])
-        self.codes = np.array(sorted(c for c in codes if c >> 63 == 0), np.int64)
-        self.other = len(self.codes)
-
-    def lying_in(self, found: list[str]) -> np.ndarray:
-        """Number of the piece of each length (first axis) that begins at each
-        place (third axis) of each word; -1 where there is none. A letter that
-        is no piece counts as ``other``, so every word can be cut."""
+        self.size = len(letters) + 1
+        nodes = {"": 0}
+        for piece in found:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        branches = sorted((nodes[p[:-1]] * self.size + int(self.numbers[ord(p[-1])]), node) for p, node in nodes.items() if p)
+        self.branches, self.below = np.array(branches, np.int64).T
+        self.piece_at = np.full(len(nodes), -1)
+        self.piece_at[[nodes[p] for p in found]] = np.arange(len(found))
+        self.names, self.other = found, len(found)
+
+    def lying_in(self, found: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For pieces of 1, 2, ... letters: word, first letter and number of
+        each one that lies in a word. A letter that is no piece counts as
+        ``other``, so every word can be cut."""
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        letters = np.zeros((len(found), WORD_LETTERS + 1 + self.longest), np.int64)
-        inside = np.arange(letters.shape[1]) < sizes[:, None]
-        letters[inside] = self.numbers[np.frombuffer("".join(found).encode("utf-32-le"), "<u4")]
-        codes, out = np.zeros((len(found), WORD_LETTERS + 1), np.int64), []
-        for n in range(self.longest):
-            codes = codes << self.bits | letters[:, n:n + codes.shape[1]]
-            at = np.minimum(np.searchsorted(self.codes, codes), self.other - 1)
-            here = inside[:, n:n + codes.shape[1]]
-            out.append(np.where(here & (self.codes[at] == codes), at, np.where(here & (n == 0), self.other, -1)))
-        return np.array(out)
+        letters = self.numbers[np.frombuffer("".join(found).encode("utf-32-le"), "<u4")]
+        word = np.repeat(np.arange(len(found)), sizes)
+        start, ends = np.arange(len(letters)), np.cumsum(sizes)
+        at, node, n = start, np.zeros(len(letters), np.int64), 0
+        while len(at):
+            branch = node * self.size + letters[at + n]
+            place = np.minimum(np.searchsorted(self.branches, branch), len(self.branches) - 1)
+            node = np.where(self.branches[place] == branch, self.below[place], -1)
+            piece = np.where(node >= 0, self.piece_at[node], -1)
+            if n == 0:
+                piece[piece < 0] = self.other
+            here = piece >= 0
+            yield word[at[here]], at[here] - (ends - sizes)[word[at[here]]], piece[here]
+            n += 1
+            more = (node >= 0) & (at + n < ends[word[at]])
+            at, node = at[more], node[more]
 
 
 @lru_cache(maxsize=2)
@@ -83,22 +89,49 @@ def pieces(path: str) -> Pieces:
 
 def words(text: str) -> list[str]:
     """Words of a text in lower case, each with a blank before it."""
-    found = LETTERS.findall(text.lower())
-    return [" " + w[i:i + WORD_LETTERS] for w in found for i in range(0, len(w), WORD_LETTERS)]
+    return [" " + w for w in LETTERS.findall(text.lower())]
+
+
+def blocks(found: Iterable[str]) -> Iterator[list[str]]:
+    """Words by length, in blocks of about ``LETTERS_AT_ONCE`` letters."""
+    block: list[str] = []
+    for word in sorted(found, key=len):
+        if block and (len(block) + 1) * len(word) > LETTERS_AT_ONCE:
+            yield block
+            block = []
+        block.append(word)
+    if block:
+        yield block
 
 
 def forward(found: list[str], chances: np.ndarray, path: str) -> np.ndarray:
     """Logarithm of each word's probability per language (one row per word):
     the sum, over all ways to cut the word, of its pieces' product."""
-    places = pieces(path).lying_in(found)
-    chances = np.vstack([chances, np.zeros(chances.shape[1])])  # number -1: no piece, no chance
-    sums = np.zeros((places.shape[2] + len(places), len(found), chances.shape[1]))
-    sums[0] = 1
-    for start in range(places.shape[2]):
-        for n, piece in enumerate(places[:, :, start], 1):
-            sums[start + n] += sums[start] * chances[piece]
     ends = np.fromiter(map(len, found), np.int64, len(found))
-    return np.log(sums[ends, np.arange(len(found))])
+    width = int(ends.max())
+    # Pieces by their first letter, for each length.
+    lying = []
+    for word, start, piece in pieces(path).lying_in(found):
+        order = np.argsort(start, kind="stable")
+        lying.append((word[order], piece[order], np.searchsorted(start[order], np.arange(width + 1)).tolist()))
+    sums = np.zeros((width + len(lying) + 1, len(found), chances.shape[1]))
+    sums[0] = 1
+    scale, out = np.zeros(sums.shape[1:]), np.zeros(sums.shape[1:])
+    for start in range(width):
+        if start % RESCALED == RESCALED - 1:
+            ahead = sums[start:start + len(lying)]
+            most = ahead.max(0)
+            most[most == 0] = 1
+            ahead /= most
+            scale += np.log(most)
+        for n, (word, piece, cuts) in enumerate(lying, 1):
+            a, b = cuts[start], cuts[start + 1]
+            if a < b:
+                sums[start + n, word[a:b]] += sums[start, word[a:b]] * chances[piece[a:b]]
+        done = ends == start + 1
+        if done.any():
+            out[done] = np.log(sums[start + 1, done]) + scale[done]
+    return out
 
 
 def piece_counts(labelled: DataFrame, vocabulary: str) -> DataFrame:
@@ -112,15 +145,14 @@ def piece_counts(labelled: DataFrame, vocabulary: str) -> DataFrame:
                 for text, lang in zip(rows.field("text").to_pylist(), rows.field("lang").to_pylist()):
                     seen.setdefault(lang, Counter()).update(words(text))
                 for lang, counted in seen.items():
-                    total = totals.setdefault(lang, np.zeros(pieces(vocabulary).other + 2, np.int64))
-                    for part in batched(counted.items(), WORDS_AT_ONCE):
-                        found, n = zip(*part)
-                        places = pieces(vocabulary).lying_in(found)
-                        weights = np.broadcast_to(np.array(n)[:, None], places.shape)
-                        total += np.bincount(places.ravel() + 1, weights.ravel(), len(total)).astype(np.int64)
+                    total = totals.setdefault(lang, np.zeros(pieces(vocabulary).other + 1, np.int64))
+                    for found in blocks(counted):
+                        n = np.array([counted[w] for w in found])
+                        for word, _, piece in pieces(vocabulary).lying_in(found):
+                            total += np.bincount(piece, n[word], len(total)).astype(np.int64)
         for lang, total in totals.items():
-            at = np.flatnonzero(total[1:])  # the first counts places without a piece
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(total[at + 1])],
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(total[at])],
                                              names=["lang", "piece", "n"])
 
     reports = labelled.select(F.struct("text", "lang").alias("row")).mapInArrow(run, "lang string, piece long, n long")
@@ -156,8 +188,7 @@ def predict(docs: DataFrame, langs: list[str], chances: np.ndarray, vocabulary:
         if len(table) > KEPT:
             table.clear()
         found = [words(t) for t in texts]
-        missing = list(set().union(*found).difference(table)) if langs else []
-        for part in batched(missing, WORDS_AT_ONCE):
+        for part in blocks(set().union(*found).difference(table)) if langs else ():
             table.update(zip(part, forward(part, model.value, vocabulary)))
         out = []
         for text_words in found:

@@ -12,9 +12,11 @@ import regex
 from bracketeer.llm.chunks import encode_all
 
 NEVER = np.iinfo(np.int64).max
-#: Beyond these characters, letter case and composition have rules of their
-#: own, and special tokens begin with "<|": the library encodes such parts.
-SPECIAL = regex.compile(r"[^\x00-įı-ɏ]|<\|")
+#: Special tokens begin with "<|": the library encodes such parts. Where a
+#: vocabulary has texts normalised first, it also gets characters for which
+#: letter case and composition have rules of their own.
+SPECIAL = regex.compile(r"<\|")
+SPECIAL_OR_FOREIGN = regex.compile(r"[^\x00-įı-ɏ]|<\|")
 #: Words of more bytes are merged by the library.
 LONGEST = 48
 #: Words merged in one go.
@@ -41,6 +43,7 @@ class Merges:
         self.size = max([*self.names.values(), *self.special.values()]) + 1
         self.end = found["model"]["end_of_word_suffix"] or ""
         self.lower = found["normalizer"] is not None
+        self.by_rules = SPECIAL_OR_FOREIGN if self.lower else SPECIAL
         # How texts fall into words: the byte-level default keeps white space
         # and joins a blank to the word after it, the other drops it.
         self.words = regex.compile(
@@ -129,7 +132,7 @@ class Merges:
     def encode(self, parts: list[str], words_to_ids=None) -> list[bytes]:
         """Ids of each part as the library gives them; ``words_to_ids``
         encodes distinct words, by default ``exact``."""
-        special = [p for p in parts if SPECIAL.search(p)] if SPECIAL.search("\n".join(parts)) else []
+        special = [p for p in parts if self.by_rules.search(p)] if self.by_rules.search("\n".join(parts)) else []
         whole = dict(zip(special, self.by_library(special)))
         found = [None if p in whole else self.split(p) for p in parts]
         words = list({w for part in found if part for w in part})

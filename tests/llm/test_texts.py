@@ -134,31 +134,44 @@ def test_language_of_held_out_texts(spark, vocabulary, odd, none):
         lang = list(sounds)[i % 3]
         words = ["".join(rng.choices(sounds[lang], k=rng.randint(1, 4))) for _ in range(rng.randint(3, 60))]
         rows.append((i, " ".join(words), lang))
-    rows += [(1000, None, "aa"), (1001, "12 34 !", "bb"), (1002, "", None), (1003, "th" * 5000, None)]
+    rows += [(1000, None, "aa"), (1001, "12 34 !", "bb"), (1002, "", None), (1003, "th" * 5000, None), (1004, "½ ² ٣", "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language.languages(docs, path).collect()}
     held = [i for i in range(600) if found[i].held_out]
     assert 100 < len(held) < 200
     assert sum(found[i].lang_pred == rows[i][2] for i in held) >= 0.98 * len(held)
-    assert [found[i].lang_pred for i in (1000, 1001, 1002, 1003)] == ["und", "und", "und", "aa"]
+    assert [found[i].lang_pred for i in (1000, 1001, 1002, 1003, 1004)] == ["und", "und", "und", "aa", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())
     assert language.languages(none, path).count() == 0
     assert {r.lang_pred for r in language.languages(odd, path).collect()} == {"und"}
 
 
 def test_forward_sums_all_cuts(vocabulary):
-    """Against the sum over every way to cut a short word."""
+    """Against the sum over every way to cut a word into entries of the
+    vocabulary file, long ones included, also where words are very long."""
+    import base64
+
     import numpy as np
 
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    entries = {base64.b64decode(line.split()[0]) for line in open(path, "rb")}
     pieces = language.pieces(path)
     chances = np.random.default_rng(1).random((pieces.other + 1, 2))
-    word = " things"
-    places = pieces.lying_in([word])[:, 0]
-
-    def total(at: int) -> np.ndarray:
-        if at == len(word):
-            return np.ones(2)
-        return sum((chances[p] * total(at + n) for n, p in enumerate(places[:, at], 1) if p >= 0), np.zeros(2))
 
-    assert np.allclose(language.forward([word], chances, path)[0], np.log(total(0)))
+    def total(word: str) -> np.ndarray:
+        sums = [np.zeros(2) for _ in range(len(word) + 1)]
+        sums[0] = np.ones(2)
+        for end in range(1, len(word) + 1):
+            for start in range(end):
+                part = word[start:end]
+                if part.encode() in entries and part != " ":
+                    sums[end] = sums[end] + sums[start] * chances[pieces.names.index(part)]
+                elif len(part) == 1:
+                    sums[end] = sums[end] + sums[start] * chances[pieces.other]
+        return np.log(sums[-1])
+
+    long = max(pieces.names, key=len)
+    found = [" things", " international", long if long[0] == " " else " " + long, " ꙮth", " " + "thing" * 12]
+    assert len(long) > 12 and np.allclose(language.forward(found, chances, path), [total(w) for w in found])
+    endless = language.forward([" " + "th" * 5000, " th"], chances, path)
+    assert np.isfinite(endless).all() and (endless[0] != endless[1]).all()

@@ -98,3 +98,18 @@ def test_place_meets_the_sum_of_squares_rule():
         if b == len(gaps):
             gaps.append(20)
         gaps[b] -= n
+
+
+def test_only_special_tokens_reach_the_library(texts, vocabulary, monkeypatch):
+    """Foreign letters, curly quotes and rare white space are proposed and
+    checked like any text; very long words that fail the check are the other
+    exception."""
+    from bracketeer.llm import merging
+    from bracketeer.llm.chunks import encode_all
+
+    asked = []
+    monkeypatch.setattr(merging, "encode_all", lambda path, parts: asked.extend(parts) or encode_all(path, parts))
+    path = vocabulary("byte_bpe_50k.json")
+    some = [t for t in texts if t] + ["“Да” — 日本語、ὅς ἥ ½", "a\u00a0b\u2003c"]
+    assert [np.frombuffer(i, "<u4").tolist() for i in bpe.encode(some, path)] == encode_all(path, some)
+    assert all("<|" in part or len(part.encode()) > merging.LONGEST for part in asked)
