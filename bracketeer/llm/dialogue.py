@@ -27,10 +27,9 @@ RUN = 8
 RELABEL, DELETE, INSERT, CUT_OFF = 1, 2, 5, 5
 SPACE = " \t\n\v\f\r"
 #: States while reading roles: nothing yet, after s, after u, after a. Each
-#: gives the next role and the state behind it; ``ENDS`` may end a conversation.
+#: gives the next role and the state behind it.
 START = 0
 NEXT = {0: {"s": 1, "u": 2}, 1: {"u": 2}, 2: {"a": 3}, 3: {"u": 2}}
-ENDS = (0, 3)
 ROLES = {"u": "user", "a": "assistant"}
 #: A turn in one letter: x must go, else the initial of its role (o for any
 #: other), as a capital if its text is cut off.
@@ -47,10 +46,10 @@ def strings(state: int, length: int) -> Iterator[tuple[str, int]]:
         yield roles, at
 
 
-def align(turns: str, roles: str, limit: float, last: bool) -> tuple[int, str] | None:
+def align(turns: str, roles: str, limit: float) -> tuple[int, str] | None:
     """Cheapest edits that turn ``turns`` into ``roles`` and, of equal ones,
-    the first in alphabetical order; None beyond ``limit``. Insertions
-    behind the last turn are for the ``last`` run only.
+    the first in alphabetical order; None beyond ``limit``. Nothing is
+    inserted behind the last turn (see ``closed``).
 
     Cells too far from the diagonal to stay within the limit are left out.
     """
@@ -76,7 +75,7 @@ def align(turns: str, roles: str, limit: float, last: bool) -> tuple[int, str] |
                         ways.append((after, "K"))
                     elif roles[j] in ROLES:
                         ways.append((after + RELABEL, "R"))
-            if j < m and roles[j] in ROLES and (i < n or last):
+            if j < m and roles[j] in ROLES and i < n:
                 ways.append((INSERT + cost.get((i, j + 1), limit + 1), "I"))
             if ways and (best := min(ways))[0] <= limit:
                 cost[i, j], steps[i, j] = best
@@ -91,7 +90,7 @@ def align(turns: str, roles: str, limit: float, last: bool) -> tuple[int, str] |
 
 
 @lru_cache(maxsize=100_000)
-def run_table(turns: str, last: bool) -> dict[tuple[int, int], tuple[int, str]]:
+def run_table(turns: str) -> dict[tuple[int, int], tuple[int, str]]:
     """For each state before and after a run of turns, the cheapest edits.
     Lengths near the run's own are tried first; those that cannot cost less
     than the best so far are passed over."""
@@ -101,7 +100,7 @@ def run_table(turns: str, last: bool) -> dict[tuple[int, int], tuple[int, str]]:
         for length in sorted(range(len(turns) + 3), key=lambda n: abs(n - len(turns))):
             for roles, end in strings(state, length):
                 known = found.get((state, end), (worst, "Z"))
-                if (made := align(turns, roles, known[0], last)) and made < known:
+                if (made := align(turns, roles, known[0])) and made < known:
                     found[state, end] = made
     return found
 
@@ -117,15 +116,21 @@ def joined(left: dict, right: dict) -> dict:
     return found
 
 
-def table_of(turns: str, last: bool) -> dict:
+def table_of(turns: str) -> dict:
     """The table of any number of turns."""
-    runs = [turns[i:i + RUN] for i in range(0, len(turns), RUN)] or [""]
-    found = run_table(runs[0], last and len(runs) == 1)
-    for i, run in enumerate(runs[1:], 2):
-        found = joined(found, run_table(run, last and i == len(runs)))
+    found = run_table(turns[:RUN])
+    for i in range(RUN, len(turns), RUN):
+        found = joined(found, run_table(turns[i:i + RUN]))
     return found
 
 
+def closed(found: dict) -> tuple[int, str]:
+    """The cheapest edits of a whole conversation: what is open behind its
+    last turn is closed by insertions."""
+    missing = {0: 0, 1: 2, 2: 1, 3: 0}
+    return min((cost + INSERT * missing[end], audit + "I" * missing[end]) for (start, end), (cost, audit) in found.items() if start == START)
+
+
 def letter(role: str, text: str, repeated: bool) -> tuple[str, str]:
     """A turn's letter for alignment, and its fault."""
     bare = text.strip(SPACE)
@@ -154,7 +159,8 @@ def spans(turns: DataFrame) -> DataFrame:
 
 NUMBER, TEXT = pa.int64(), pa.string()
 SUMMARY = pa.schema({"conv_id": NUMBER, "span": NUMBER, "letters": TEXT, "initials": pa.list_(TEXT), "blank": NUMBER, "duplicate": NUMBER,
-                     "truncated": NUMBER, "low": NUMBER, "high": NUMBER, "turns_seen": NUMBER})
+                     "truncated": NUMBER, "low": NUMBER, "high": NUMBER, "turns_seen": NUMBER,
+                     "table": pa.list_(pa.struct({"before": NUMBER, "after": NUMBER, "cost": NUMBER, "audit": TEXT}))})
 AUDIT = pa.schema({"conv_id": NUMBER, "gaps": NUMBER, "blank": NUMBER, "duplicate": NUMBER, "truncated": NUMBER, "illegal": NUMBER, "cost": NUMBER,
                    "audit": TEXT, "parts": pa.list_(pa.struct({"span": NUMBER, "state": NUMBER, "audit": TEXT}))})
 REPAIRED = pa.schema({"conv_id": NUMBER, "span": NUMBER, "turns": pa.list_(pa.struct({"role": TEXT, "text": TEXT}))})
@@ -165,7 +171,7 @@ def arrow(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What alignment and counts need of each span (see ``SUMMARY``)."""
+    """Counts and cheapest edits of each span (see ``SUMMARY``)."""
     for batch in batches:
         out = []
         for conv_id, span, turns, earlier in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "span", "turns", "earlier"))):
@@ -177,7 +183,8 @@ def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 faults[fault] += 1
             numbers = [t["turn"] for t in turns if t["turn"] is not None]
             out.append((conv_id, span, letters, [t["role"][:1] for t in turns], faults["blank"], faults["duplicate"], faults["truncated"],
-                        min(numbers, default=None), max(numbers, default=None), len(set(numbers))))
+                        min(numbers, default=None), max(numbers, default=None), len(set(numbers)),
+                        [dict(zip(("before", "after", "cost", "audit"), (*k, *v))) for k, v in table_of(letters).items()]))
         yield arrow(out, SUMMARY)
 
 
@@ -187,9 +194,9 @@ def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for conv_id, parts in zip(batch.column("conv_id").to_pylist(), batch.column("parts").to_pylist()):
             found = {(START, START): (0, "")}
-            for i, p in enumerate(parts, 1):
-                found = joined(found, table_of(p["letters"], i == len(parts)))
-            cost, audit = min(found[START, end] for end in ENDS if (START, end) in found)
+            for p in parts:
+                found = joined(found, {(t["before"], t["after"]): (t["cost"], t["audit"]) for t in p["table"]})
+            cost, audit = closed(found)
             initials = [x for p in parts for x in p["initials"]]
             numbers = [p for p in parts if p["low"] is not None]
             gaps = max(p["high"] for p in numbers) - min(p["low"] for p in numbers) + 1 - sum(p["turns_seen"] for p in numbers) if numbers else 0

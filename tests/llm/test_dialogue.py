@@ -67,10 +67,8 @@ def test_runs_join_into_the_whole():
     for _ in range(60):
         turns = "".join(rng.choices("xsuaoUA", k=12))
         at = rng.randint(0, 12)
-        whole = {k: v for k, v in dialogue.run_table(turns, True).items() if k[0] == dialogue.START}
-        parts = dialogue.joined(dialogue.run_table(turns[:at], False), dialogue.run_table(turns[at:], True))
-        ends = [min(t[0, e] for e in dialogue.ENDS if (0, e) in t) for t in (whole, parts)]
-        assert ends[0] == ends[1]
+        parts = dialogue.joined(dialogue.run_table(turns[:at]), dialogue.run_table(turns[at:]))
+        assert dialogue.closed(dialogue.run_table(turns)) == dialogue.closed(parts)
 
 
 def test_long_and_odd_conversations(spark):
