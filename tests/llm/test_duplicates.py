@@ -111,12 +111,12 @@ def test_shards_of_one_large_group(spark):
     assert sorted(sizes.values()) == [112, 112, 112, 112, 113, 113, 113, 113]
 
 
-@pytest.mark.parametrize("singly", [sharding.SINGLY, 20])
-def test_shards_keep_groups_whole(spark, singly):
+@pytest.mark.parametrize("rounds", [0, sharding.ROUNDS])
+def test_shards_keep_groups_whole(spark, rounds):
     """A third of the rows are equal and fill shards; all smaller groups stay
-    whole, placed one by one or in rounds."""
+    whole, wherever they start and move."""
     texts = ["same"] * 800 + [f"group {i}" for i in range(300) for _ in range(2 + i % 5)] + [f"text {i}" for i in range(400)]
-    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8, singly).collect()
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8, rounds).collect()
     groups = defaultdict(set)
     for r in found:
         groups[texts[r.doc_id]].add(r.shard)
@@ -124,3 +124,22 @@ def test_shards_keep_groups_whole(spark, singly):
     assert len(found) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
     assert len(groups.pop("same")) == 3
     assert [t for t, s in groups.items() if len(s) > 1] == []
+
+
+def test_shards_draw_similar_texts_together(spark):
+    """Of 60 families of near copies, fewer and fewer pairs lie in different
+    shards from round to round, and shards stay even."""
+    texts = [(f, f". Family {f}, ".join(f"sentence {i}" for i in range(9) if i != k)) for f in range(60) for k in range(5)]
+    texts += [(None, f"single {i}") for i in range(100)] + [(60, "same. All the same")] * 90
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    cuts = []
+    for rounds in (0, 1, 3, 6):
+        shard = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 4, rounds).collect()}
+        sizes = Counter(shard.values())
+        assert len(shard) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+        families = defaultdict(list)
+        for i, (family, _) in enumerate(texts):
+            families[family].append(shard[i])
+        cuts.append(sum(a != b for f in range(60) for i, a in enumerate(families[f]) for b in families[f][:i]))
+        assert len(set(families[60])) == 1
+    assert cuts == sorted(cuts, reverse=True) and cuts[-1] < cuts[0] / 5, cuts
