@@ -22,11 +22,13 @@ GAIN = 1e-10
 
 
 class Model(NamedTuple):
-    """Strength C of the data against the weights, and the part of the rows
-    that the model never sees (``part`` column; None: it sees all)."""
+    """Strength C of the data against the weights, and which rows the model
+    sees: all but those of one part (``part`` column), and with ``draw`` only
+    those that have this bit set among the random bits of column ``draws``."""
 
     strength: float
     unseen: int | None = None
+    draw: int | None = None
 
 
 def losses(kind: str, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,6 +45,7 @@ def sums(rows: DataFrame, features: Sequence[str], kind: str, models: Sequence[M
     curvature, one after another."""
     n = weights.shape[1]
     unseen = np.array([-1 if m.unseen is None else m.unseen for m in models])
+    drawn = [i for i, m in enumerate(models) if m.draw is not None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(models), 1 + n + n * n))
@@ -50,6 +53,9 @@ def sums(rows: DataFrame, features: Sequence[str], kind: str, models: Sequence[M
             x = np.column_stack([*(batch.column(f).to_numpy() for f in features), np.ones(batch.num_rows)])
             y = 2.0 * batch.column("label").to_numpy() - 1
             seen = batch.column("part").to_numpy()[:, None] != unseen
+            if drawn and batch.num_rows:
+                bits = np.frombuffer(b"".join(batch.column("draws").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                seen[:, drawn] &= np.unpackbits(bits, axis=1)[:, [models[i].draw for i in drawn]] == 1
             loss, first, second = (v * seen for v in losses(kind, y[:, None] * (x @ weights.T)))
             total[:, 0] += loss.sum(0)
             total[:, 1:n + 1] += (first * y[:, None]).T @ x

@@ -55,14 +55,15 @@ def start_bracket_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_start_brackets(spark, out)
 
 
-def _entrants(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_entrants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct teams of every live bracket with their season figures."""
     return B.with_figures(B.entrants(_slots(spark, base_dir)), live_season_table(spark, base_dir))
 
 
 def live_pairings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every pairing of entrants within each live bracket, oriented, with
     relative features, ready to be scored once."""
-    pairs = B.oriented_pairs(_entrants(spark, base_dir))
+    pairs = B.oriented_pairs(live_entrants(spark, base_dir))
     return pairs.select("bracket_id", "team_f", "team_u", "seed_f", "seed_u", "wl_pct_rel", "srs_rel", "sos_rel",
                         F.col("pts_diff_rel"))
 
@@ -103,7 +104,7 @@ def _model_predictor(spark: SparkSession, base_dir: str, keep_features: bool = F
 def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forecast of every live bracket with the chosen model."""
     slots = _slots(spark, base_dir)
-    return B.forecast(slots, checkpointed(_entrants(spark, base_dir)), _model_predictor(spark, base_dir), cut=checkpointed)
+    return B.forecast(slots, checkpointed(live_entrants(spark, base_dir)), _model_predictor(spark, base_dir), cut=checkpointed)
 
 
 def bracket_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def live_round_features(spark: SparkSession, base_dir: str) -> DataFrame:
     the game the forecast plays there, as the model scored it (training
     statistics; a figure an entrant lacks counts as the training mean)."""
     slots = _slots(spark, base_dir)
-    fc = B.forecast(slots, checkpointed(_entrants(spark, base_dir)), _model_predictor(spark, base_dir, keep_features=True),
+    fc = B.forecast(slots, checkpointed(live_entrants(spark, base_dir)), _model_predictor(spark, base_dir, keep_features=True),
                     cut=checkpointed, extra=tuple(SCALED_FEATURES))
     return fc.select("bracket_id", "round", "slot", "team_f", "team_u",
                      *[F.col(z).alias(f) for z, f in zip(SCALED_FEATURES, X.MODEL_FEATURES)])
