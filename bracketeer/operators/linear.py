@@ -68,26 +68,29 @@ def sums(rows: DataFrame, features: Sequence[str], kind: str, models: Sequence[M
     return out.reshape(len(models), -1)
 
 
-def fit(rows: DataFrame, features: Sequence[str], kind: str, models: Sequence[Model]) -> np.ndarray:
+def fit(rows: DataFrame, features: Sequence[str], kind: str, models: Sequence[Model], scales: np.ndarray | None = None) -> np.ndarray:
     """Weights of each model (row), the last one being the intercept: the sum
     of C times the losses and half the squared weights is least. ``rows`` hold
-    the features, ``label`` (0 or 1) and ``part``, and are stored."""
+    the features, ``label`` (0 or 1) and ``part``, and are stored. With
+    ``scales`` (models x features), the squared weights count as if each model
+    had its features divided by its own scales."""
     n = len(features) + 1
-    strength, penalty = np.array([m.strength for m in models])[:, None], np.append(np.ones(n - 1), 0)
+    strength, penalty = np.array([m.strength for m in models])[:, None], np.zeros((len(models), n))
+    penalty[:, :-1] = 1 if scales is None else scales ** 2
     best, tried, step = np.zeros((3, len(models), n))
     value, going = np.full(len(models), np.inf), np.ones(len(models), bool)
     for _ in range(STEPS):
         at = np.flatnonzero(going)
         found = strength[at] * sums(rows, features, kind, [models[i] for i in at], tried[at])
         for i, s in zip(at, found):
-            now = s[0] + 0.5 * (penalty * tried[i] ** 2).sum()
+            now = s[0] + 0.5 * (penalty[i] * tried[i] ** 2).sum()
             if now > value[i] + GAIN * abs(value[i]):  # too far: go half the way
                 step[i] = step[i] / 2
                 tried[i] = best[i] - step[i]
                 going[i] = np.abs(step[i]).max() > 1e-12
                 continue
-            gradient = s[1:n + 1] + penalty * tried[i]
-            curve = s[n + 1:].reshape(n, n) + np.diag(penalty + 1e-12)
+            gradient = s[1:n + 1] + penalty[i] * tried[i]
+            curve = s[n + 1:].reshape(n, n) + np.diag(penalty[i] + 1e-12)
             best[i], value[i], step[i] = tried[i], now, np.linalg.lstsq(curve, gradient, rcond=None)[0]
             going[i] = gradient @ step[i] > GAIN * (1 + abs(now))
             tried[i] = best[i] - step[i]
@@ -101,10 +104,13 @@ def score(weights: Sequence[float], features: Sequence[str]) -> Column:
     return sum((F.col(f) * float(w) for f, w in zip(features, weights)), F.lit(float(weights[-1])))
 
 
-def cross_validated(rows: DataFrame, features: Sequence[str], kind: str, strengths: Sequence[float], parts: int) -> DataFrame:
+def cross_validated(rows: DataFrame, features: Sequence[str], kind: str, strengths: Sequence[float], parts: int,
+                    scales: np.ndarray | None = None) -> DataFrame:
     """Every row scored by each strength's model that did not see its part:
-    candidate, fold, label, prediction and score."""
-    weights = fit(rows, features, kind, [Model(c, p) for c in strengths for p in range(parts)]).reshape(len(strengths), parts, -1)
+    candidate, fold, label, prediction and score. ``scales`` (parts x
+    features) are those of ``fit``."""
+    models = [Model(c, p) for c in strengths for p in range(parts)]
+    weights = fit(rows, features, kind, models, None if scales is None else np.tile(scales, (len(strengths), 1))).reshape(len(strengths), parts, -1)
     scores = F.array(*(
         F.struct(F.lit(i).alias("candidate"), F.element_at(F.array(*(score(w, features) for w in own)), F.col("part") + 1).alias("score"))
         for i, own in enumerate(weights)))

@@ -42,8 +42,9 @@ def _complete(spark: SparkSession, base_dir: str, side: str) -> DataFrame:
 
 
 def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Complete, standardised training games with folds, label and vector."""
-    return ML.assemble(X.assign_folds(_complete(spark, base_dir, "train")))
+    """Complete, standardised training games with folds, label and vector.
+    Folds are dealt before incomplete games are left out."""
+    return ML.assemble(X.complete_rows(X.assign_folds(standardized_games(spark, base_dir).filter(F.col("side") == "train"))))
 
 
 def _fitting_rows(rows: DataFrame) -> DataFrame:

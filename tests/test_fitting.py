@@ -37,6 +37,15 @@ def test_logistic_regression_equals_the_library(rows):
         assert np.allclose(weights, [*want.coefficients, want.intercept], atol=1e-5)
 
 
+def test_scales_of_each_model(rows):
+    """As if the features had been divided before."""
+    scales = np.array([[0.1, 2.0, 5.0]])
+    found = linear.fit(rows, FEATURES, "logistic_regression", [linear.Model(0.1, 1)], scales)[0]
+    divided = rows.selectExpr("a / 0.1 a", "b / 2 b", "c / 5 c", "label", "part")
+    want = linear.fit(divided, FEATURES, "logistic_regression", [linear.Model(0.1, 1)])[0]
+    assert np.allclose(found[:3] * scales[0], want[:3], atol=1e-6) and abs(found[3] - want[3]) < 1e-6
+
+
 def test_support_vector_weights_are_least(rows, points):
     """No small step from the solution lowers squared hinge loss and penalty."""
     x, y, _ = points
