@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bracketeer.functions.numbers import round_half_even
 from bracketeer.operators import features as X
-from bracketeer.operators import bayes, forests, linear
+from bracketeer.operators import bayes, forests, linear, newer
 from bracketeer.operators import models as ML
 from bracketeer.plans.features import FEATURES_SQL_CTE, relative_games, standardized_games
 from bracketeer.plans.labelled import LABELLED_INPUTS
@@ -232,6 +232,20 @@ def naive_bayes_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     return family_metrics(spark, base_dir, "naive_bayes").select(F.get(kinds, F.col("candidate")).alias("priors"), "fold", "games", "accuracy", "auc")
 
 
+def newer_families_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and AUC of boosted trees and a neural network on every fold,
+    to compare with the families in use (stored)."""
+    families = newer.estimators(len(X.MODEL_FEATURES), ML.SEED)
+
+    def build() -> DataFrame:
+        rows = _fitting_rows(training_frame(spark, base_dir).select("features", F.col(X.LABEL).cast("double").alias("label"), "fold"))
+        return ML.fold_metrics(newer.cross_validated(rows, families, X.FOLDS))
+
+    names = F.array(*map(F.lit, families))
+    return materialize_if_absent(spark, "cv_newer", _fingerprint(spark, base_dir, "newer"), build).select(
+        F.get(names, F.col("candidate")).alias("family"), "fold", "games", "accuracy", "auc")
+
+
 def chosen_model(spark: SparkSession, base_dir: str) -> Callable[[DataFrame, list[str]], DataFrame]:
     """The model of test reports and live brackets: the best logistic
     regression of the search."""
