@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ BY_CLASS = {"results": "search-results"}
 
 LINES = ("page_id long, division_id long, season int, league_id long, captured_at timestamp, kind string, row_ord int, line int, "
          "cells array<struct<column_name:string,value:string,href:string>>")
+CELLS = pa.list_(pa.struct([(name, pa.string()) for name in ("column_name", "value", "href")]))
 PAGE = ["page_id", "division_id", "season", "league_id", "captured_at", "kind"]
 
 
@@ -75,19 +76,24 @@ def table_lines(html: str | None, kind: str) -> list[list[list]]:
     return parser.lines
 
 
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of one page after another, so that a task holds no more than the
+    cells of a page."""
     for batch in batches:
-        rows = []
-        for *page, html in batch[[*PAGE, "html"]].itertuples(index=False, name=None):
-            lines = [(i, cells) for i, cells in enumerate(table_lines(html, page[-1])) if cells]
-            rows += [(*page, i, n, [dict(zip(("column_name", "value", "href"), c)) for c in cells]) for n, (i, cells) in enumerate(lines)]
-        yield pd.DataFrame(rows, columns=[*PAGE, "row_ord", "line", "cells"])
+        fields = pa.schema([*(batch.schema.field(c) for c in PAGE), ("row_ord", pa.int32()), ("line", pa.int32()), ("cells", CELLS)])
+        for i in range(batch.num_rows):
+            page, = batch.slice(i, 1).to_pylist()
+            lines = [(at, cells) for at, cells in enumerate(table_lines(page.pop("html"), page["kind"])) if cells]
+            rows = [{**page, "row_ord": at, "line": n, "cells": [dict(zip(("column_name", "value", "href"), c)) for c in cells]}
+                    for n, (at, cells) in enumerate(lines)]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, fields)
 
 
 def extract_lines(pages: DataFrame) -> DataFrame:
     """Lines with cells of all pages: ``row_ord`` counts every line of the
     table, headers included, and ``line`` those with cells."""
-    return pages.select(*PAGE, "html").mapInPandas(_parse, LINES)
+    return pages.select(*PAGE, "html").mapInArrow(_parse, LINES)
 
 
 def extract_cells(lines: DataFrame) -> DataFrame:

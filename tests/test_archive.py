@@ -6,6 +6,7 @@ from __future__ import annotations
 import html
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bracketeer.plans import archive
@@ -30,6 +31,13 @@ def test_lines_of_a_page():
         assert T.table_lines(page, kind) == []
 
 
+def test_pages_are_parsed_one_by_one():
+    """A task holds the cells of one page, however many pages come at once."""
+    pages = [{**dict.fromkeys(T.PAGE, i), "kind": "standings", "html": STANDINGS if i != 1 else None} for i in range(3)]
+    found = list(T._parse(iter([pa.RecordBatch.from_pylist(pages)])))
+    assert [b.column("page_id").to_pylist() for b in found] == [[0, 0], [2, 2]]
+
+
 def test_every_cell_gives_one_row(spark, sf_dir):
     pages = read_table(spark, sf_dir, "season_pages").collect()
     cells = archive.archived_page_cells(spark, sf_dir)
