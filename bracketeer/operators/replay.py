@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from bracketeer.operators.brackets import ENTRANT_FIGURES
 
 FORECAST = ("page_id long, season int, start_round int, method string, round int, game int, seed_a int, team_a string, seed_b int, "
             "team_b string, winner string")
+FIELDS = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]) for name, kind in map(str.split, FORECAST.split(", "))])
+#: Brackets opened at a time by a task.
+AT_ONCE = 16
 
 
 class Side(NamedTuple):
@@ -95,26 +99,32 @@ def brackets(games: DataFrame, figures: DataFrame) -> DataFrame:
     return rounds.join(teams, "division_id", "left").select("page_id", "season", "rounds", "teams")
 
 
+def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """Rows of all batches, few at a time: the figures of hundreds of teams
+    come with a bracket."""
+    return (batch.slice(i, AT_ONCE).to_pandas() for batch in batches for i in range(0, batch.num_rows, AT_ONCE))
+
+
 def forecasts(rows: DataFrame, start_round: int, weights: dict[int, list[float]]) -> DataFrame:
     """Brackets that have all games of ``start_round``, played from there on
     by the favourite rule and by the model of their season (``FORECAST``)."""
     size = 2 ** (FINAL_ROUND - start_round)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for few in opened(batches):
             out = []
-            for page_id, season, start, first, teams in batch.itertuples(index=False, name=None):
+            for page_id, season, start, first, teams in few.itertuples(index=False, name=None):
                 figures = {t["team"]: t for t in (teams if teams is not None else ())}
                 play_ins, games = ([Game(Side(g["seed_a"], g["team_a"]), Side(g["seed_b"], g["team_b"])) for g in (x if x is not None else ())]
                                    for x in (start, first))
                 for method, rule in (("favorite", favourite_first), ("model", model_rule(weights[season]))):
                     out += [(page_id, season, start_round, method, number and number + start_round - 1, i, *g.a, *g.b, w.team)
                             for number, i, g, w in played(games, play_ins, figures, rule)]
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FORECAST.split(", ")])
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in out], field.type) for i, field in enumerate(FIELDS)], schema=FIELDS)
 
     play_ins = F.try_element_at("rounds", F.lit(0)) if start_round == 1 else F.lit(None).cast(rows.schema["rounds"].dataType.valueType)
     return (rows.select("page_id", "season", play_ins.alias("play_ins"), F.try_element_at("rounds", F.lit(start_round)).alias("first"), "teams")
-            .where(F.size("first") == size).mapInPandas(run, FORECAST))
+            .where(F.size("first") == size).mapInArrow(run, FORECAST))
 
 
 def hits(forecast: DataFrame, winners: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from bracketeer.operators.replay import Game, Side, favourite_first, model_rule, played
+from bracketeer.operators.replay import AT_ONCE, Game, Side, favourite_first, model_rule, opened, played
 from bracketeer.plans import replay
 from bracketeer.plans.features import relative_games
 
@@ -21,6 +22,11 @@ def test_a_small_bracket_by_hand():
     assert [w.team for *_, w in played([Game(a, b), Game(c, d)], [], {}, always_upset)] == ["b", "d", "b"]
 
 
+def test_few_brackets_are_opened_at_a_time():
+    sizes = [len(rows) for rows in opened(iter([pa.RecordBatch.from_pydict({"page_id": range(n)}) for n in (2 * AT_ONCE + 1, 0, 3)]))]
+    assert sizes == [AT_ONCE, AT_ONCE, 1, 3]
+
+
 def test_a_season_does_not_shape_its_own_model(spark, sf_dir):
     games = relative_games(spark, sf_dir)
     season = games.groupBy("season").count().orderBy(F.desc("count"), "season").first()["season"]
