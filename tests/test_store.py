@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from bracketeer.session import shared_dir
+from bracketeer.session import shared_dir, table_path
 from bracketeer.sources.store import input_fingerprint, materialize_if_absent
 
 
@@ -51,10 +51,11 @@ def test_labelled_games_come_with_a_name_report(spark, sf_dir):
     from bracketeer.plans import labelled
 
     labelled.labelled_games(spark, sf_dir).count()
+    # Other data folders have stored tables of their own.
+    own = input_fingerprint(spark, [table_path(sf_dir, t) for t in labelled.LABELLED_INPUTS])
     tables = os.path.join(shared_dir(spark).replace("file:", ""), "tables")
-    games, = (os.path.join(d, a) for d, folders, _ in os.walk(os.path.join(tables, "labelled_games")) for a in folders if "attempt" in a)
-    report = next(os.path.join(d, a) for d, folders, _ in os.walk(os.path.join(tables, "unmatched_game_names")) for a in folders)
+    games, report = (os.path.join(folder, *os.listdir(folder)) for folder in (os.path.join(tables, t, own) for t in ("labelled_games", "unmatched_game_names")))
     want = labelled.unmatched_game_names(spark, sf_dir)
-    assert spark.read.parquet(f"{report}/*").exceptAll(want).count() == 0
+    assert spark.read.parquet(report).exceptAll(want).count() == 0
     seasons = [f for f in os.listdir(games) if f.startswith("season=")]
     assert seasons and all(len([p for p in os.listdir(os.path.join(games, s)) if p.endswith(".parquet")]) <= 2 for s in seasons)
