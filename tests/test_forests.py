@@ -49,3 +49,23 @@ def test_search_scores_every_candidate_on_every_row(spark, games, monkeypatch):
     metrics = models.cross_validate(spark, games, "random_forest").toPandas()
     assert len(metrics) == 12 and metrics.accuracy.between(0.5, 1).all() and metrics.auc.between(0.55, 1).all()
     assert set(metrics.params) == set(map(repr, settings))
+
+
+def test_own_forest_grows_large_nodes_across_tasks(spark, games, tmp_path, monkeypatch):
+    """Whether nodes are split from summed counts or in one task, each tree
+    holds as many rows as the table, every split adds up, and the forest learns."""
+    rows = games.repartition(3).cache()
+    for local in (1000, 60):
+        monkeypatch.setattr(forests, "LOCAL", local)
+        forests.fit_and_save(rows, [{"trees": 20, "impurity": "entropy", "min_leaf": 2}], f"{tmp_path}/{local}", 5)
+        saved = forests.saved_trees(spark, f"{tmp_path}/{local}").toPandas()
+        assert saved.tree.nunique() == 20 and (saved.region.nunique() > 2) == (local == 60)
+        for _, own in saved.groupby("tree"):
+            nodes = forests.joined({r: np.frombuffer(n, forests.NODE) for r, n in zip(own.region, own.nodes)})
+            inner = nodes[nodes["left"] >= 0]
+            assert nodes["rows"][0] == 400 and nodes["rows"].min() >= 2
+            assert (nodes["rows"][inner["left"]] + nodes["rows"][inner["right"]] == inner["rows"]).all()
+        scored = forests.scored_candidates(spark, games, f"{tmp_path}/{local}", [(0, {"trees": 20, "min_split": 2, "min_leaf": 2})], 0).toPandas()
+        assert len(scored) == 400 and (scored.label == scored.prediction).mean() > 0.9
+        found = forests.importances(forests.saved_trees(spark, f"{tmp_path}/{local}"), "entropy", len(MODEL_FEATURES))
+        assert abs(sum(found) - 1) < 1e-9 and set(np.argsort(found)[-2:]) == {0, 1}
