@@ -63,6 +63,7 @@ def sums(rows: DataFrame, features: Sequence[str], kind: str, models: Sequence[M
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "value"])
 
     out = np.zeros(len(models) * (1 + n + n * n))
+    rows = rows.select(*features, "label", "part", *(["draws"] if drawn else []))  # other columns would cost more than the sums
     for r in rows.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
         out[r["at"]] = r["value"]
     return out.reshape(len(models), -1)
@@ -111,8 +112,15 @@ def cross_validated(rows: DataFrame, features: Sequence[str], kind: str, strengt
     features) are those of ``fit``."""
     models = [Model(c, p) for c in strengths for p in range(parts)]
     weights = fit(rows, features, kind, models, None if scales is None else np.tile(scales, (len(strengths), 1))).reshape(len(strengths), parts, -1)
-    scores = F.array(*(
-        F.struct(F.lit(i).alias("candidate"), F.element_at(F.array(*(score(w, features) for w in own)), F.col("part") + 1).alias("score"))
-        for i, own in enumerate(weights)))
-    return (rows.select("label", F.col("part").alias("fold"), F.explode(scores).alias("s"))
-            .select("s.candidate", "fold", "label", (F.col("s.score") > 0).cast("double").alias("prediction"), "s.score"))
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([*(batch.column(f).to_numpy() for f in features), np.ones(batch.num_rows)])
+            for i, own in enumerate(weights):
+                found = np.einsum("ij,ij->i", x, own[batch.column("part").to_numpy()])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), i, np.int32)), batch.column("part"), batch.column("label"),
+                                                  pa.array((found > 0).astype(float)), pa.array(found)],
+                                                 names=["candidate", "fold", "label", "prediction", "score"])
+
+    return rows.select(*features, F.col("part").cast("int").alias("part"), F.col("label").cast("double").alias("label")).mapInArrow(
+        score_all, "candidate int, fold int, label double, prediction double, score double")

@@ -35,6 +35,7 @@ CHOSEN_FAMILY = "logistic_regression"
 # Training rows that one task of a fit reads at least: optimiser steps are
 # short jobs, and more tasks than needed would only add to their start-up.
 ROWS_PER_TASK = 20_000
+FITTED_COLUMNS = [*X.GAME_KEY, *X.MODEL_FEATURES, X.LABEL, "fold", "features", "label"]
 
 
 def _complete(spark: SparkSession, base_dir: str, side: str) -> DataFrame:
@@ -48,8 +49,9 @@ def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fitting_rows(rows: DataFrame) -> DataFrame:
-    """Rows stored for repeated fits, in partitions of a useful size."""
-    stored = checkpointed(rows)
+    """What fits read of the rows, stored for repeated fits in partitions of
+    a useful size."""
+    stored = checkpointed(rows.select(*(c for c in FITTED_COLUMNS if c in rows.columns)))
     return checkpointed(stored.coalesce(stored.count() // ROWS_PER_TASK + 1))
 
 

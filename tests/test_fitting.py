@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from bracketeer.operators import bayes, linear
 
@@ -70,3 +71,11 @@ def test_naive_bayes_from_merged_statistics(rows, points):
     assert len(scored) == 600 and scored[scored.candidate == 1].prediction.sum() < scored[scored.candidate == 0].prediction.sum()
     one_class = bayes.cross_validated(rows.where("label = 1"), FEATURES, {}, 4)
     assert one_class.where("score is not null or prediction is not null").count() == 0
+
+
+def test_linear_fits_read_only_what_they_need(spark):
+    """Other columns of the games, here one that cannot be read, are left alone."""
+    rows = spark.createDataFrame([(float(i % 7), float(i % 3 == 0), i % 2) for i in range(60)], "x double, label double, part int")
+    rows = rows.withColumn("other", F.raise_error(F.lit("read")))
+    scored = linear.cross_validated(rows, ["x"], "logistic_regression", [0.1, 1.0], 2).toPandas()
+    assert len(scored) == 120 and set(scored.candidate) == {0, 1}
