@@ -15,7 +15,7 @@ from bracketeer.operators import features as X
 from bracketeer.operators import matchups as M
 from bracketeer.operators.standings import ALL_FIGURES, all_figures
 from bracketeer.plans.labelled import stored_labelled_games
-from bracketeer.session import checkpointed, table_path
+from bracketeer.session import table_path
 from bracketeer.sources.store import input_fingerprint, materialize_if_absent
 from bracketeer.sources.tables import LIVE_SEASON, aliases, read_table
 
@@ -99,7 +99,8 @@ def prepared(games: DataFrame, state: DataFrame) -> DataFrame:
 def full_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """All features of training, test and live games. The fitted state is
     stored with the list of dropped figures, and both kinds of game read it."""
-    historic = checkpointed(historic_games(spark, base_dir))
     fp = input_fingerprint(spark, [table_path(base_dir, t) for t in INPUTS])
+    # Columns of many equal figures: a table takes far less space than a checkpoint.
+    historic = materialize_if_absent(spark, "full_feature_games", fp, lambda: historic_games(spark, base_dir))
     state = materialize_if_absent(spark, "full_feature_state", fp, lambda: fit(historic))
     return prepared(filled(historic), state).union(prepared(live_games(spark, base_dir), state))

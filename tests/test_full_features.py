@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from bracketeer.operators.standings import ALL_FIGURES
+from bracketeer.operators.standings import ALL_FIGURES, all_figures
 from bracketeer.plans import full_features as W
 from bracketeer.plans.features import standardized_features
+from bracketeer.sources.tables import aliases, read_table
 
 
 def test_features_of_all_games(spark, sf_dir):
@@ -26,6 +27,14 @@ def test_features_of_all_games(spark, sf_dir):
             assert np.corrcoef(both[f], both[f"{f}_model"])[0, 1] > 1 - 1e-9
 
 
+def test_little_is_moved_besides_the_figures(spark, sf_dir):
+    """Coaches' names stay in their table, and games are read from a compact one."""
+    tables = (read_table(spark, sf_dir, t) for t in W.INPUTS[:4])
+    plan = all_figures(*tables, aliases(spark, sf_dir))._jdf.queryExecution().sparkPlan().toString()
+    assert "tourney_apps#" in plan and "coach#" not in plan
+    assert any("/full_feature_games/" in f for f in W.full_feature_table(spark, sf_dir).inputFiles())
+
+
 def made_up(spark, side: str, rows: list[dict]):
     names = ["division_id long", "game_ord int", "season int", "side string", "underdog_upset int", "seed_f int", "seed_u int",
              *(f"{x} double" for x in W.SIDES)]
