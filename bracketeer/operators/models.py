@@ -10,10 +10,12 @@ statistics per fold (``bayes``), and forests share trees (``forests``).
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketeer.functions.numbers import round_half_even
@@ -56,10 +58,7 @@ def family_settings(family: str) -> list[dict]:
 def fold_metrics(scored: DataFrame) -> DataFrame:
     """Rows, accuracy and area under the ROC curve of each candidate on each
     fold; null where there are no scores, or the fold has one class."""
-    keys = ["candidate", "fold"]
-    right = (F.col("label") == F.col("prediction")).cast("double")
-    found = scored.groupBy(*keys).agg(F.count("*").alias("games"), F.avg(right).alias("accuracy"))
-    return found.join(auc_by_group(scored.where("score is not null"), keys), keys, "left")
+    return metrics_by_group(scored, ["candidate", "fold"], F.col("label") == F.col("prediction"))
 
 
 def cross_validate(spark: SparkSession, data: DataFrame, family: str, priors: dict[float, float] | None = None,
@@ -116,24 +115,71 @@ def knn_votes(queries: DataFrame, labelled: DataFrame, max_k: int = 100, feature
                         (F.col("ones") / F.col("k")).alias("share"))
 
 
-#: Ranges of scores that are counted apart before their sums are added up.
-SCORE_RANGES = 1024
+#: Ranges of scores that are counted apart before their sums are added up,
+#: and rows that a task packs together.
+SCORE_RANGES, PACKED = 1024, 1_000_000
+
+
+def wins(zeros: np.ndarray, ones: np.ndarray) -> float:
+    """Pairs in which the score of class 1 is the higher one; ties are half."""
+    zeros, ones = np.sort(zeros), np.sort(ones)
+    return float(np.searchsorted(zeros, ones).sum() + np.searchsorted(zeros, ones, "right").sum()) / 2
+
+
+def packed(frame: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """A row for each combination of keys, with the scores of both classes."""
+    number = frame.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+    order = np.argsort(number, kind="stable")
+    starts = np.flatnonzero(np.diff(number[order], prepend=-1))
+    score, label, right = (frame[c].to_numpy(float)[order] for c in ("score_", "label_", "right_"))
+    parts = list(zip(np.split(score, starts[1:]), np.split(label, starts[1:])))
+    return frame[keys].iloc[order[starts]].reset_index(drop=True).assign(
+        games=np.diff(starts, append=len(order)), judged=np.add.reduceat((~np.isnan(right)).astype(int), starts),
+        right=np.add.reduceat(np.nan_to_num(right), starts), neg=np.add.reduceat((label == 0).astype(int), starts),
+        pos=np.add.reduceat((label == 1).astype(int), starts),
+        zeros=[s[own == 0].tobytes() for s, own in parts], ones=[s[own == 1].tobytes() for s, own in parts])
+
+
+def metrics_by_group(scored: DataFrame, group: list[str], right: Column, score: str = "score", label: str = "label") -> DataFrame:
+    """Rows, share of those that are ``right`` and exact area under the ROC
+    curve per group (ties count one half; null if a class is missing), from
+    one pass. Scores travel packed, and are compared within ranges of scores;
+    only the totals of the ranges meet for a whole group."""
+    keys = [*group, "range_"]
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, rows = [], 0
+        for frame in frames:
+            waiting.append(frame)
+            rows += len(frame)
+            if rows >= PACKED:
+                yield packed(pd.concat(waiting), keys)
+                waiting, rows = [], 0
+        if rows:
+            yield packed(pd.concat(waiting), keys)
+
+    @F.pandas_udf("double")
+    def won(zeros: pd.Series, ones: pd.Series) -> pd.Series:
+        return pd.Series([wins(*(np.frombuffer(b"".join(own)) for own in both)) for both in zip(zeros, ones)], dtype=float)
+
+    has_score = F.col(score).isNotNull()
+    rows = scored.select(*group, F.coalesce(F.floor(SCORE_RANGES / (1 + F.exp(-F.col(score)))), F.lit(-1)).cast("int").alias("range_"),
+                         F.col(score).cast("double").alias("score_"), F.when(has_score, F.col(label)).cast("double").alias("label_"),
+                         right.cast("double").alias("right_"))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in keys)
+    counts = ["games", "judged", "right", "neg", "pos"]
+    ranges = (rows.mapInPandas(pack, f"{kinds}, games long, judged long, right double, neg long, pos long, zeros binary, ones binary")
+              .groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts), F.collect_list("zeros").alias("zeros"), F.collect_list("ones").alias("ones"))
+              .select(*keys, *counts, won("zeros", "ones").alias("won")))
+    lower = Window.partitionBy(*group).orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0))).groupBy(*group)
+            .agg(F.sum("games").alias("games"), F.try_divide(F.sum("right"), F.sum("judged")).alias("accuracy"),
+                 F.try_divide(F.sum(F.col("won") + F.col("pos") * F.col("below")), F.sum("pos") * F.sum("neg")).alias("auc")))
 
 
 def auc_by_group(scored: DataFrame, group: list[str], score: str = "score", label: str = "label") -> DataFrame:
-    """Exact area under the ROC curve per group (ties count one half; null if
-    a class is missing): counts per score level, then a running count of
-    negatives below each level. Levels are summed within ranges of scores,
-    and only the totals of the ranges meet for a whole group."""
-    levels = (scored.groupBy(*group, score)
-              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-              .withColumn("range_", F.floor(SCORE_RANGES / (1 + F.exp(-F.col(score))))))
-    within = Window.partitionBy(*group, "range_").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (levels.withColumn("below", F.coalesce(F.sum("neg").over(within), F.lit(0))).groupBy(*group, "range_")
-              .agg(F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    lower = Window.partitionBy(*group).orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
-    return (ranges.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0))).groupBy(*group)
-            .agg(F.try_divide(F.sum(F.col("won") + F.col("pos") * F.col("below")), F.sum("pos") * F.sum("neg")).alias("auc")))
+    """Exact area under the ROC curve per group (see ``metrics_by_group``)."""
+    return metrics_by_group(scored, group, F.lit(None), score, label).select(*group, "auc")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: list[float]) -> DataFrame:

@@ -57,6 +57,28 @@ def test_auc_by_group_with_ties(spark):
         assert abs(got[g] - _auc_brute(part.label.tolist(), part.score.tolist())) < 1e-12
 
 
+def test_fold_metrics_send_scores_packed(spark):
+    """Many different scores meet in few rows; rows without a score or a
+    prediction count as games only."""
+    rng = np.random.default_rng(5)
+    df = pd.DataFrame({"candidate": rng.integers(0, 2, 20_000), "fold": rng.integers(0, 2, 20_000), "score": rng.normal(0, 0.5, 20_000),
+                       "label": rng.integers(0, 2, 20_000).astype(float)})
+    df["prediction"] = (df.score > 0).astype(float)
+    lacking = spark.createDataFrame([(0, 0, None, 1.0, None), (7, 0, None, 1.0, None)], "candidate long, fold long, score double, label double, prediction double")
+    found = ML.fold_metrics(spark.createDataFrame(df).union(lacking))
+    got = {(r.candidate, r.fold): r for r in found.collect()}
+    assert tuple(got.pop((7, 0)))[2:] == (1, None, None) and len(got) == 4
+    for key, part in df.groupby(["candidate", "fold"]):
+        assert got[key].games == len(part) + (key == (0, 0))
+        assert abs(got[key].accuracy - (part.label == part.prediction).mean()) < 1e-12
+        ranks = part.score.rank()
+        ones = part.label == 1
+        want = (ranks[ones].sum() - ones.sum() * (ones.sum() + 1) / 2) / (ones.sum() * (~ones).sum())
+        assert abs(got[key].auc - want) < 1e-12
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan and plan.count("LogicalRDD") + plan.count("LocalRelation") <= 2  # each input is read once
+
+
 def test_threshold_sweep_keeps_last_of_equal_pairs(spark):
     rng = np.random.default_rng(4)
     df = pd.DataFrame({"score": rng.random(300).round(2), "label": rng.integers(0, 2, 300).astype(float)})
