@@ -24,6 +24,9 @@ INPUTS = ["team_season_lines", "team_season_adv", "poll_rows", "coach_lines", "n
 BY_SEASON, OVERALL = ["tov_pg", "tov_pct"], ["pf_pg"]
 FEATURES = ["seed_f", "seed_u", *(f"{x}_rel" for x in ALL_FIGURES)]
 SIDES = [f"{x}_{side}" for x in ALL_FIGURES for side in "fu"]
+#: Features summed up in one aggregation. Spark compiles those of up to 100
+#: fields only; a mean and a deviation take five.
+AT_ONCE = 17
 
 
 def entrants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,12 +38,12 @@ def entrants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def historic_games(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled games whose two teams have figures on all pages."""
-    games = X.with_side(stored_labelled_games(spark, base_dir)).select("division_id", "game_ord", "season", "side", "underdog_upset",
-                                                                      "seed_f", "team_f", "seed_u", "team_u")
+    games = stored_labelled_games(spark, base_dir).select("division_id", "game_ord", "season", "underdog_upset",
+                                                          "seed_f", "team_f", "seed_u", "team_u")
     figures = entrants(spark, base_dir)
     for side in "fu":
         games = M.attach_side(games, figures, side, ALL_FIGURES, "inner")
-    return games
+    return X.with_side(games)
 
 
 def live_games(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +80,9 @@ def fit(historic: DataFrame) -> DataFrame:
     spark = historic.sparkSession
     kept = [x for x in ALL_FIGURES if x not in BY_SEASON + OVERALL]
     gaps = historic.agg(*(F.coalesce(F.max(X.any_null([f"{x}_f", f"{x}_u"]).cast("int")), F.lit(0)).alias(x) for x in kept)).first()
-    found = X.fit_standardizer(relative(filled(historic)).where("side = 'train'"), FEATURES)
+    train, found = relative(filled(historic)).where("side = 'train'"), {}
+    for i in range(0, len(FEATURES), AT_ONCE):
+        found |= X.fit_standardizer(train, FEATURES[i:i + AT_ONCE])
     rows = [(f, bool(gaps[f[:-4]]) if f[:-4] in kept else False, found[f][0], float(found[f][2])) for f in FEATURES]
     return spark.createDataFrame(rows, "feature string, dropped boolean, mean double, scale double")
 

@@ -42,6 +42,15 @@ def made_up(spark, side: str, rows: list[dict]):
     return spark.createDataFrame(values, ", ".join(names))
 
 
+def test_statistics_come_from_compiled_aggregations(spark, monkeypatch):
+    """A mean and a deviation take five fields of those that Spark compiles at once."""
+    found, fit = [], W.X.fit_standardizer
+    monkeypatch.setattr(W.X, "fit_standardizer", lambda train, features: found.append(features) or fit(train, features))
+    state = W.fit(made_up(spark, "train", [{}, {"pf_pg_f": None}, {"season": 2001}]))
+    assert [f for part in found for f in part] == W.FEATURES == [r.feature for r in state.collect()]
+    assert 5 * max(map(len, found)) < int(spark.conf.get("spark.sql.codegen.maxFields"))
+
+
 def test_gaps_drop_a_figure_for_live_games_too(spark):
     historic = made_up(spark, "train", [{"pace_u": None}, {"tov_pg_f": None}, {"season": 2001, "tov_pct_u": None}, {"pf_pg_f": None}])
     state = W.fit(historic)
