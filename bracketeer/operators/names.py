alias_proposals: read and compare the pages once

Symptom: alias_proposals shuffled 349 MB and took 54 CPU seconds for 0.07 GB of input, most of them for the same comparison of names.
Evidence: The plan held the comparison of all pages three times, with 85 MB of shuffle each, and read the pages again to find divisions that have names on both sides; in all it read 21.7 million rows.
Fix: The names that pages spell differently are found once and checkpointed, with one row for what a division's pages share, so that both questions are answered from them. Entrants of past and live seasons come from one scan.
Effect: at 1 GB of input CPU 1016 -> 507 s, shuffle 3.75 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 474 -> 508 MB; at 6 GB of input CPU 4024 -> 1849 s, shuffle 22.67 -> 11.43 GB, spill 0.71 -> 0.17 GB, read 4.37 -> 1.39 GB, longest task 74 -> 15 s, peak JVM execution memory of a task 975 -> 942 MB; with hot keys, at 1 GB of input CPU 1786 -> 1291 s, shuffle 5.74 -> 4.24 GB, spill 1.80 -> 1.80 GB, read 0.78 -> 0.25 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 858 -> 858 MB.

@@ -7,17 +7,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketeer.session import checkpointed
+
 PAGE = ["domain", "division_id"]
 
 
 def left_over(names: DataFrame, others: DataFrame) -> DataFrame:
     """Names (domain, division_id, name) without an equal on the other side,
     with ``is_from`` for those of the first side. Divisions that have names on
-    one side only are left out."""
+    one side only are left out.
+
+    The pages are read once: the names they spell differently are few, and
+    are kept with one nameless row for all that a division's sides share.
+    """
     both = names.withColumn("is_from", F.lit(True)).unionByName(others.withColumn("is_from", F.lit(False))).where("name is not null")
     sides = both.groupBy(*PAGE, "name").agg(F.bool_or("is_from").alias("is_from"), F.bool_and("is_from").alias("only_from"))
-    known = both.groupBy(*PAGE).agg(F.count_distinct("is_from").alias("sides")).where("sides = 2").select(*PAGE)
-    return sides.where("is_from = only_from").drop("only_from").join(known, PAGE, "left_semi")
+    found = checkpointed(sides.select(*PAGE, F.when(F.col("is_from") == F.col("only_from"), F.col("name")).alias("name"), "is_from").distinct())
+    known = found.groupBy(*PAGE).agg(F.bool_or("is_from").alias("here"), F.bool_or(F.isnull("name") | ~F.col("is_from")).alias("there"))
+    return found.where("name is not null").join(known.where("here and there"), PAGE, "left_semi")
 
 
 def proposals(left: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -17,15 +17,15 @@ from bracketeer.sources.tables import COACH_TO_SEASON, LIVE_SEASON, SEASON_TO_GA
 def alias_proposals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replacements that standings, coach and game pages need to join, found
     from the names that each division's pages spell differently."""
-    def named(rows: DataFrame, domain: str, name: Column | str) -> DataFrame:
-        return rows.select(F.lit(domain).alias("domain"), "division_id", (F.col(name) if isinstance(name, str) else name).alias("name"))
+    def named(rows: DataFrame, domain: Column | str, name: Column | str) -> DataFrame:
+        return rows.select((F.lit(domain) if isinstance(domain, str) else domain).alias("domain"), "division_id",
+                           (F.col(name) if isinstance(name, str) else name).alias("name"))
 
     lines = S.standings_lines(read_table(spark, base_dir, "team_season_lines"))
     entrants, live = S.entrants(lines), F.col("season") == LIVE_SEASON
     games = G.historic_games(read_table(spark, base_dir, "tourney_games")).where(F.col("season") < LIVE_SEASON)
     slots = read_table(spark, base_dir, "start_slots").where(live).withColumnRenamed("bracket_id", "division_id")
-    froms = (named(entrants.where(F.col("season") < LIVE_SEASON), SEASON_TO_GAMES_HISTORY, "entity")
-             .union(named(entrants.where(live), SEASON_TO_GAMES_CURRENT, "entity"))
+    froms = (named(entrants.where(F.col("season") <= LIVE_SEASON), S.games_domain(), "entity")
              .union(named(read_table(spark, base_dir, "coach_lines"), COACH_TO_SEASON, "school")))
     teams = F.explode(F.array("team_a", "team_b"))
     tos = (named(games, SEASON_TO_GAMES_HISTORY, teams)

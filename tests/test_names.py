@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bracketeer.operators.names import left_over, proposals
+from bracketeer.plans.names import alias_proposals
 
 NAMES = "domain string, division_id long, name string"
 
@@ -21,3 +22,15 @@ def test_proposals_by_hand(spark):
         ("e", "Ärm", "ärmx", 1, 1, False)]
     alone = left_over(spark.createDataFrame([("d", 1, "A"), ("d", 1, "B")], NAMES), spark.createDataFrame([("d", 1, "A")], NAMES))
     assert [tuple(r) for r in proposals(alone, listed).collect()] == [("d", "B", None, 1, 0, False)]
+
+
+def test_rows_without_a_division_and_repeated_rows(spark):
+    """Names of no division meet nothing; a name listed twice counts once."""
+    froms, tos = [("d", None, "A"), ("d", 1, "B"), ("d", 1, "B"), ("d", 2, "C")], [("d", None, "Z"), ("d", 1, "Y"), ("d", 1, "Y"), ("d", 3, "C")]
+    left = left_over(spark.createDataFrame(froms, NAMES), spark.createDataFrame(tos, NAMES))
+    assert sorted((r.domain, r.division_id, r["name"], r.is_from) for r in left.collect()) == [("d", 1, "B", True), ("d", 1, "Y", False)]
+
+
+def test_pages_are_read_once(spark, sf_dir):
+    """Proposals are made from the names left over, not from the pages again."""
+    assert {f.split("/")[-1] for f in alias_proposals(spark, sf_dir).inputFiles()} == {"name_aliases.parquet"}
